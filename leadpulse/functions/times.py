@@ -15,7 +15,7 @@ from leadpulse.functions.columns import as_col
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 DAY_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2}"
 DAY_T_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2}T"
-INBOX_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
+INBOX_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}) UTC$"
 
 
 def is_iso_utc(text) -> Column:
@@ -34,11 +34,14 @@ def iso_utc_timestamp(text) -> Column:
 
 
 def inbox_timestamp(text) -> Column:
-    """Instant of an inbox date ``YYYY-MM-DD HH:MM:SS UTC``; null if malformed."""
+    """Instant of an inbox date ``YYYY-MM-DD HH:MM:SS UTC``; null if malformed.
+
+    The text is rewritten to ISO form with a ``Z`` zone before parsing, so the
+    session time zone plays no part.
+    """
     c = as_col(text)
-    local = F.try_to_timestamp(F.regexp_replace(c, r" UTC$", ""), F.lit("yyyy-MM-dd HH:mm:ss"))
-    # Parsed in the session zone; shift so the wall clock is read as UTC.
-    return F.to_utc_timestamp(local, F.current_timezone())
+    iso = F.regexp_replace(c, INBOX_DATE_PATTERN, "$1T$2Z")
+    return F.when(F.coalesce(c.rlike(INBOX_DATE_PATTERN), F.lit(False)), F.try_to_timestamp(iso))
 
 
 def starts_with_day(text) -> Column:
