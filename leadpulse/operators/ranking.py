@@ -1,10 +1,9 @@
-"""Dense 1..n ranking and top-k without funnelling rows into one task.
+"""Dense 1..n numbering and top-k without funnelling rows into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` sorts every row in a single
-task.  :func:`global_rank` instead range-partitions the rows with a global
-sort, numbers rows inside each partition, and adds the row count of all
-earlier partitions (a table with one row per partition).  The sorted rows are
-checkpointed first so both passes see the same partitions.
+task, and ``partitionBy(key)`` does the same for a hot key.  The numbering
+here range-partitions rows with a global sort instead, numbers rows inside
+each partition and adds the sizes of earlier partitions' slices.
 """
 
 from __future__ import annotations
@@ -19,31 +18,49 @@ from leadpulse.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """``df`` with ``rank_col`` = 1..n following ``order`` (which must be total)."""
+def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                            col: str = "position") -> DataFrame:
+    """``df`` with ``col`` = 1..n within each group following ``order`` (which must be total).
+
+    Equivalent to ``row_number()`` over ``partitionBy(group).orderBy(order)``,
+    but a group holding a third of all rows is not sorted in one task: a
+    global sort range-partitions the rows (splitting large groups over many
+    partitions), rows are numbered inside their partition, and each
+    (partition, group) slice is shifted by the sizes of the same group's
+    slices in earlier partitions.  The slice table has one row per
+    (partition, group) pair.  Sorted rows are checkpointed so every pass
+    sees the same partitions.
+    """
     ensure_checkpoint_dir(df.sparkSession)
+    group_cols = [F.col(g) for g in group]
     numbered = (
-        df.orderBy(*order)
+        df.orderBy(*group_cols, *order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumns({
+            "__part": F.shiftright("__mid", _LOCAL_BITS),
+            "__local": F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+        })
     )
-    numbered = numbered.withColumns({
-        "__part": F.shiftright("__mid", _LOCAL_BITS),
-        "__local": F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    ranked = numbered.join(F.broadcast(offsets), "__part")
-    return ranked.withColumn(rank_col, (F.col("__offset") + F.col("__local") + 1).cast("int")).drop(
-        "__mid", "__part", "__local", "__offset"
-    )
+    slices = numbered.groupBy("__part", *group_cols).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))
+    w = Window.partitionBy(*group_cols).orderBy("__part") if group else Window.orderBy("__part")
+    slices = slices.withColumn(
+        "__offset", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    s = slices.select(*[F.col(g).alias(f"__g_{g}") for g in group], F.col("__part").alias("__p"),
+                      "__offset", "__first")
+    cond = numbered["__part"] == s["__p"]
+    for g in group:
+        cond = cond & numbered[g].eqNullSafe(s[f"__g_{g}"])
+    joined = numbered.join(s, cond)
+    return joined.withColumn(
+        col, (F.col("__offset") + F.col("__local") - F.col("__first") + 1).cast("int")
+    ).drop("__mid", "__part", "__local", "__offset", "__first", "__p", *[f"__g_{g}" for g in group])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` with ``rank_col`` = 1..n following ``order`` (which must be total)."""
+    return positions_within_groups(df, [], order, rank_col)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
