@@ -79,10 +79,13 @@ def merge(target: DataFrame, source: DataFrame, key: str = KEY, protected: Seque
     unkeyed = target.where(no_key)
     keyed = target.where(~no_key)
 
-    newest = keyed.groupBy(key).agg(F.max("id").alias("__newest"))
+    # The newest row of a key has the greatest id; a row created by an earlier
+    # sync and not yet given an id by the service (null id) is newer still.
+    newest = keyed.groupBy(key).agg(
+        F.max(F.struct(F.col("id").isNull().alias("pending"), F.col("id").alias("id")))["id"].alias("__newest"))
     src = source.select(*[F.col(c).alias(f"__s_{c}") for c in writable], F.lit(True).alias("__hit"))
     t = keyed.join(newest, key)
-    joined = t.join(src, (t[key] == src[f"__s_{key}"]) & (t["id"] == t["__newest"]), "left")
+    joined = t.join(src, (t[key] == src[f"__s_{key}"]) & t["id"].eqNullSafe(t["__newest"]), "left")
     hit = F.coalesce(F.col("__hit"), F.lit(False))
 
     out_cols = []
