@@ -78,23 +78,28 @@ def engagement_state(rows: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES,
     fields are ``struct(o, v)`` minima, lists are chunks ``struct(o, v)`` of
     each row's non-empty items, counters are per-source sums.
     """
-    order = F.struct(source_rank("source", sources).alias("r"), F.col("seq").alias("s"))
-    url_items = split_items("commentUrl")
-    text_items = split_items("comments")
-    likes = pipe_like_count("postsUrl")
-    n_comments = F.size(text_items).cast("long")
+    # Per-row values are projected once, so the list splitting is not repeated
+    # inside every aggregate expression that uses it.
+    rows = rows.select(
+        key, "source", *PERSON_FIELDS, *extra_fields, "timestamp", "lastCommentedAt",
+        F.struct(source_rank("source", sources).alias("r"), F.col("seq").alias("s")).alias("__o"),
+        split_items("commentUrl").alias("__urls"),
+        split_items("comments").alias("__texts"),
+        pipe_like_count("postsUrl").alias("__likes"),
+    ).withColumn("__n", F.size("__texts").cast("long"))
+    order = F.col("__o")
 
     aggs: list[Column] = [first_non_null_state(f, order).alias(f) for f in (*PERSON_FIELDS, *extra_fields)]
     aggs += [
         F.max("timestamp").alias("timestamp_max"),
         F.max("lastCommentedAt").alias("lastCommentedAt_max"),
-        F.collect_list(F.when(F.size(url_items) > 0, F.struct(order.alias("o"), url_items.alias("v")))).alias("url_chunks"),
-        F.collect_list(F.when(n_comments > 0, F.struct(order.alias("o"), text_items.alias("v")))).alias("text_chunks"),
+        F.collect_list(F.when(F.size("__urls") > 0, F.struct(order.alias("o"), F.col("__urls").alias("v")))).alias("url_chunks"),
+        F.collect_list(F.when(F.col("__n") > 0, F.struct(order.alias("o"), F.col("__texts").alias("v")))).alias("text_chunks"),
     ]
     for s in sources:
         is_s = F.col("source") == F.lit(s)
-        aggs.append(F.sum(F.when(is_s, likes).otherwise(F.lit(0))).cast("long").alias(f"likes__{s}"))
-        aggs.append(F.sum(F.when(is_s, n_comments).otherwise(F.lit(0))).cast("long").alias(f"comments__{s}"))
+        aggs.append(F.sum(F.when(is_s, F.col("__likes")).otherwise(F.lit(0))).cast("long").alias(f"likes__{s}"))
+        aggs.append(F.sum(F.when(is_s, F.col("__n")).otherwise(F.lit(0))).cast("long").alias(f"comments__{s}"))
     return rows.groupBy(key).agg(*aggs)
 
 

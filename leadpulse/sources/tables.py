@@ -11,13 +11,28 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields too few tasks.
+
+    A table landed as one file with a single row group is read by one task,
+    which would then run every per-row expression (URL decoding, splitting)
+    alone.  Large inputs already split into at least one task per core and
+    are returned unchanged, so they never pay the extra exchange.  Filters
+    and column pruning still reach the scan below the exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan ``<base_dir>/<name>.parquet`` with the declared schema of ``name``.
 
     Projections and filters applied later reach the Parquet scan, so a job
     reading two columns only decodes those two.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name)))
 
 
 class Tables:
