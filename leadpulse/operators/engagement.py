@@ -70,6 +70,22 @@ def with_identifier(engagements: DataFrame, key: str = KEY) -> DataFrame:
     return engagements.withColumn(key, profile_identifier("profileUrl")).where(F.col(key).isNotNull())
 
 
+def engaged_identifiers(engagements: DataFrame, key: str = KEY) -> DataFrame:
+    """The distinct identifiers of the summary, without building the summary."""
+    return with_identifier(engagements, key).select(key).distinct()
+
+
+def person_names(engagements: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES, key: str = KEY) -> DataFrame:
+    """Each identifier with the summary's ``fullName``, without the lists or the lead join.
+
+    The summary's full name is the first non-null one in (source rank, seq)
+    order; the lead join repeats rows but never reorders them, so it is not
+    needed here.
+    """
+    order = F.struct(source_rank("source", sources).alias("r"), F.col("seq").alias("s"))
+    return with_identifier(engagements, key).groupBy(key).agg(first_non_null("fullName", order).alias("fullName"))
+
+
 def engagement_state(rows: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES, key: str = KEY,
                      extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per identifier of partial aggregates that can be merged again.

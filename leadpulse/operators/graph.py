@@ -47,6 +47,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalize(linked, "v", "m")
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star: no node is both a parent (``a``) and a
+    child (``b``), and no child has two parents.  One aggregation, one small job."""
+    roles = e.select(F.col("a").alias("n"), F.lit(1).alias("p"), F.lit(0).alias("c")).unionByName(
+        e.select(F.col("b").alias("n"), F.lit(0).alias("p"), F.lit(1).alias("c")))
+    bad = roles.groupBy("n").agg(F.max("p").alias("p"), F.sum("c").alias("c")).where(
+        ((F.col("p") == 1) & (F.col("c") > 0)) | (F.col("c") > 1))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node; component is the least node of its component.
 
@@ -56,11 +66,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(nodes.sparkSession)
     e = _normalize(edges, "src", "dst").checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))

@@ -58,8 +58,7 @@ def identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
     url_edges = crm.where(F.col("ident").isNotNull()).select(
         _crm(F.col("id")).alias("src"), _profile(F.col("ident")).alias("dst"))
-    people = eng.engagement_summary(t.engagements, t.leads).select(KEY, "fullName").where(
-        F.col("fullName").isNotNull())
+    people = eng.person_names(t.engagements).where(F.col("fullName").isNotNull())
     named_crm = crm.where(F.col("name").isNotNull())
     shared = named_crm.select("name").distinct().join(
         people.select(F.col("fullName").alias("name")).distinct(), "name")

@@ -130,20 +130,19 @@ def _summary(t: Tables, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFra
 def crm_match_by_identifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of engaged people and CRM leads whose profile URL gives the same identifier."""
     t = Tables(spark, base_dir)
-    people = eng.with_identifier(t.engagements).select(KEY).distinct()
-    return crm_ops.match_by_identifier(people, t.crm_leads)
+    return crm_ops.match_by_identifier(eng.engaged_identifiers(t.engagements), t.crm_leads)
 
 
 def crm_match_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of engaged people and CRM leads whose name equals their full name exactly."""
     t = Tables(spark, base_dir)
-    return crm_ops.match_by_name(_summary(t).select(KEY, "fullName"), t.crm_leads)
+    return crm_ops.match_by_name(eng.person_names(t.engagements), t.crm_leads)
 
 
 def crm_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """One CRM lead per engaged person from identifier and name matches, lowest id first."""
     t = Tables(spark, base_dir)
-    return crm_ops.resolve(_summary(t).select(KEY, "fullName"), t.crm_leads)
+    return crm_ops.resolve(eng.person_names(t.engagements), t.crm_leads)
 
 
 def lead_in_crm_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,14 +162,14 @@ def lead_in_crm_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def crm_leads_without_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """CRM leads that match no engaged person by identifier or by name."""
     t = Tables(spark, base_dir)
-    matched = crm_ops.matched_crm_ids(_summary(t).select(KEY, "fullName"), t.crm_leads)
+    matched = crm_ops.matched_crm_ids(eng.person_names(t.engagements), t.crm_leads)
     return t.crm_leads.join(matched, "id", "left_anti").select("id", "name", "org_name", "label")
 
 
 def first_contact_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each engaged person: whether the inbox shows contact, how often, first and last date."""
     t = Tables(spark, base_dir)
-    people = eng.with_identifier(t.engagements).select(KEY).distinct()
+    people = eng.engaged_identifiers(t.engagements)
     stats = msg.contact_stats(t.inbox_messages, KEY)
     n = F.coalesce(F.col("n_messages"), F.lit(0)).cast("long")
     return people.join(stats, KEY, "left").select(

@@ -98,14 +98,15 @@ def target_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each summary person classified as an update (with the row id) or a create."""
-    source = upsert.clean_source(_source(spark, base_dir))
-    return upsert.plan_upsert(source.select(KEY), _lead_rows(spark, base_dir), KEY).select(KEY, "op", "id")
+    t = Tables(spark, base_dir)
+    source = upsert.clean_source(eng.engaged_identifiers(t.engagements))
+    return upsert.plan_upsert(source, t.lead_rows, KEY).select(KEY, "op", "id")
 
 
 def stale_target_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hosted rows a sync will not update, with the first reason that applies."""
     rows = _lead_rows(spark, base_dir).select("id", KEY)
-    people = _source(spark, base_dir).select(KEY, F.lit(True).alias("__engaged"))
+    people = eng.engaged_identifiers(Tables(spark, base_dir).engagements).withColumn("__engaged", F.lit(True))
     newest = rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max("id").alias("__newest"))
     j = rows.join(newest, KEY, "left").join(people, KEY, "left")
     reason = (
