@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadpulse.operators import engagement as eng
 from leadpulse.sources import Tables
 
-# Reference statement of the engagement summary for DuckDB, over views named
-# after the tables.  It joins row by row and orders explicitly, the way the
-# summary is defined, so it checks the two-phase Spark plan independently.
-ENGAGEMENT_SUMMARY_SQL = r"""
+_SUMMARY_TEMPLATE = r"""
 WITH e AS (
   SELECT *,
     CASE source WHEN 'company' THEN 1 WHEN 'personal' THEN 2 ELSE 3 END AS src_rank,
@@ -29,11 +26,13 @@ WITH e AS (
 ),
 l AS (
   SELECT seq AS lseq, url_decode(linkedinProfileSlug) AS slug,
-         linkedinJobTitle, companyName, linkedinCompanyId
+         linkedinJobTitle, companyName, linkedinCompanyId,
+         CAST(epoch_ms(editionsHistory[1].timestamp) AS DATE) AS first_engagement,
+         CAST(epoch_ms(editionsHistory[-1].timestamp) AS DATE) AS last_engagement
   FROM leads WHERE linkedinProfileSlug IS NOT NULL
 ),
 j AS (
-  SELECT e.*, l.lseq, l.linkedinJobTitle, l.companyName, l.linkedinCompanyId
+  SELECT e.*, l.lseq, l.linkedinJobTitle, l.companyName, l.linkedinCompanyId, l.first_engagement, l.last_engagement
   FROM e LEFT JOIN l ON e.linkedin_identifier = l.slug
   WHERE e.linkedin_identifier IS NOT NULL
 )
@@ -43,7 +42,7 @@ SELECT linkedin_identifier,
   first(lastName ORDER BY src_rank, seq, lseq) FILTER (WHERE lastName IS NOT NULL) AS lastName,
   first(fullName ORDER BY src_rank, seq, lseq) FILTER (WHERE fullName IS NOT NULL) AS fullName,
   first(degree ORDER BY src_rank, seq, lseq) FILTER (WHERE degree IS NOT NULL) AS degree,
-  first(linkedinJobTitle ORDER BY src_rank, seq, lseq) FILTER (WHERE linkedinJobTitle IS NOT NULL) AS linkedinJobTitle,
+{report_fields}  first(linkedinJobTitle ORDER BY src_rank, seq, lseq) FILTER (WHERE linkedinJobTitle IS NOT NULL) AS linkedinJobTitle,
   first(companyName ORDER BY src_rank, seq, lseq) FILTER (WHERE companyName IS NOT NULL) AS companyName,
   first(linkedinCompanyId ORDER BY src_rank, seq, lseq) FILTER (WHERE linkedinCompanyId IS NOT NULL) AS companyID,
   left(max(timestamp), 10) AS timestamp,
@@ -58,6 +57,19 @@ FROM j
 GROUP BY linkedin_identifier
 """
 
+_REPORT_FIELDS = """  first(occupation ORDER BY src_rank, seq, lseq) FILTER (WHERE occupation IS NOT NULL) AS occupation,
+  first(first_engagement ORDER BY src_rank, seq, lseq) FILTER (WHERE first_engagement IS NOT NULL) AS first_engagement,
+  first(last_engagement ORDER BY src_rank, seq, lseq) FILTER (WHERE last_engagement IS NOT NULL) AS last_engagement,
+"""
+
+# Reference statement of the engagement summary for DuckDB, over views named
+# after the tables.  It joins row by row and orders explicitly, the way the
+# summary is defined, so it checks the two-phase Spark plan independently.
+ENGAGEMENT_SUMMARY_SQL = _SUMMARY_TEMPLATE.replace("{report_fields}", "")
+
+# The summary with the lead report's extra fields (occupation, lead dates).
+EXTENDED_SUMMARY_SQL = _SUMMARY_TEMPLATE.replace("{report_fields}", _REPORT_FIELDS)
+
 
 def engagement_summary(spark: SparkSession, base_dir: str,
                        sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:

@@ -181,6 +181,31 @@ WHERE ev.linkedin_identifier IS NOT NULL
 WINDOW w AS (PARTITION BY ev.linkedin_identifier ORDER BY event_time, run_id)
 """
 
+PERSON_TIMELINE_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT {_IDENT.format('profileUrl')} AS linkedin_identifier, 'engagement' AS kind,
+    CAST(replace(replace(timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP) AS at_ts, seq AS ref
+  FROM engagements WHERE timestamp IS NOT NULL AND {_ISO.format('timestamp')}),
+e2 AS (SELECT * FROM e WHERE linkedin_identifier IS NOT NULL),
+inv AS (
+  SELECT DISTINCT seq, date, ident FROM (
+    SELECT seq, date, {_IDENT.format('sender_profile_url')} AS ident FROM inbox_messages
+    UNION ALL
+    SELECT seq, date, {_IDENT.format('u')} FROM (
+      SELECT seq, date, unnest(string_split(recipient_profile_urls, ',')) AS u FROM inbox_messages))
+  WHERE ident IS NOT NULL),
+m AS (
+  SELECT ident AS linkedin_identifier, 'message' AS kind,
+    CAST(strptime(date, '%Y-%m-%d %H:%M:%S UTC') AS TIMESTAMP) AS at_ts, seq AS ref
+  FROM inv WHERE ident IN (SELECT linkedin_identifier FROM e2)),
+a AS (SELECT * FROM e2 UNION ALL SELECT * FROM m)
+SELECT linkedin_identifier,
+  CAST(row_number() OVER (PARTITION BY linkedin_identifier ORDER BY at_ts NULLS FIRST, kind, ref) AS INTEGER)
+    AS position,
+  kind, at_ts AS "at", ref
+FROM a
+"""
+
 
 def _keyed(t: Tables) -> DataFrame:
     return t.engagements.withColumn(KEY, profile_identifier("profileUrl"))

@@ -12,7 +12,8 @@ from leadpulse.operators import crm as crm_ops
 from leadpulse.operators import engagement as eng
 from leadpulse.operators import messages as msg
 from leadpulse.operators.ranking import top_k
-from leadpulse.plans.engagement import ENGAGEMENT_SUMMARY_SQL
+from leadpulse.plans.engagement import ENGAGEMENT_SUMMARY_SQL, EXTENDED_SUMMARY_SQL
+from leadpulse.plans.messages import MESSAGE_SUMMARY_SQL
 from leadpulse.sources import Tables
 
 KEY = eng.KEY
@@ -122,6 +123,31 @@ WHERE linkedin_identifier IS NOT NULL
 GROUP BY 1
 """
 
+LEAD_REPORT_SQL = "WITH people AS (" + EXTENDED_SUMMARY_SQL + f"""),
+cand AS (
+  SELECT p.linkedin_identifier, c.id AS crm_id
+  FROM people p JOIN crm_leads c ON {_IDENT.format('c.linkedin_url')} = p.linkedin_identifier
+  WHERE c.name IS NOT NULL
+  UNION ALL
+  SELECT p.linkedin_identifier, c.id FROM people p JOIN crm_leads c ON c.name = p.fullName),
+res AS (
+  SELECT b.linkedin_identifier, b.crm_id, c.name, c.add_time, c.org_name
+  FROM (SELECT linkedin_identifier, min(crm_id) AS crm_id FROM cand GROUP BY 1) b
+  JOIN crm_leads c ON c.id = b.crm_id),
+ms AS (""" + MESSAGE_SUMMARY_SQL + f"""),
+st AS (
+  SELECT {_IDENT.format('Profile')} AS linkedin_identifier,
+    CAST(sum(messages_sent) AS BIGINT) AS messages_sent, max(last_sent) AS last_sent,
+    CAST(sum(messages_received) AS BIGINT) AS messages_received, max(last_received) AS last_received
+  FROM ms GROUP BY 1)
+SELECT p.linkedin_identifier, p.profileUrl, p.firstName, p.lastName, p.fullName, p.degree, p.occupation,
+  p.first_engagement, p.last_engagement, p.lastCommentedAt, p.commentUrl_list, p.comments_list,
+  p.likescount_company, p.likescount_personal, p.commentcount_company, p.commentcount_personal,
+  r.crm_id, r.name, r.add_time, r.org_name,
+  st.messages_sent, st.last_sent, st.messages_received, st.last_received
+FROM people p LEFT JOIN res r USING (linkedin_identifier) LEFT JOIN st USING (linkedin_identifier)
+"""
+
 
 def _summary(t: Tables, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
     return eng.engagement_summary(t.engagements, t.leads, sources)

@@ -72,6 +72,59 @@ WHERE d.decision IS NULL OR NOT starts_with(d.decision, 'disqualified')
 """
 
 
+JSON_SAFE_ROWS_SQL = """
+SELECT linkedin_identifier, profileUrl, firstName, lastName, fullName, degree, linkedinJobTitle, companyName, companyID, timestamp, lastCommentedAt, commentUrl_list, comments_list, likescount_company, likescount_personal, commentcount_company, commentcount_personal, id, tags,
+  CASE WHEN isnan(engagement_rate) OR isinf(engagement_rate) THEN NULL ELSE engagement_rate END AS engagement_rate,
+  list_transform(weekly_counts, lambda x: CASE WHEN isnan(x) OR isinf(x) THEN NULL ELSE x END) AS weekly_counts,
+  updated_on
+FROM lead_rows
+"""
+
+NAN_PATH_AUDIT_SQL = """
+SELECT id, bad_path FROM (
+  SELECT id, CASE
+    WHEN isnan(r) THEN 'root.engagement_rate = nan'
+    WHEN isinf(r) THEN 'root.engagement_rate = ' || CASE WHEN r > 0 THEN 'inf' ELSE '-inf' END
+    WHEN bi IS NOT NULL THEN 'root.weekly_counts[' || (bi - 1) || '] = '
+      || CASE WHEN isnan(w[bi]) THEN 'nan' WHEN w[bi] > 0 THEN 'inf' ELSE '-inf' END
+    END AS bad_path
+  FROM (
+    SELECT id, engagement_rate AS r, weekly_counts AS w,
+      list_filter(list_transform(weekly_counts, lambda x, i: CASE WHEN isnan(x) OR isinf(x) THEN i END),
+                  lambda j: j IS NOT NULL)[1] AS bi
+    FROM lead_rows))
+WHERE bad_path IS NOT NULL
+"""
+
+SYNC_DIFF_SQL = "WITH " + _PEOPLE_SQL + """,
+src AS (SELECT p.linkedin_identifier, nullif(p.profileUrl, '') AS profileUrl, nullif(p.firstName, '') AS firstName, nullif(p.lastName, '') AS lastName, nullif(p.fullName, '') AS fullName, nullif(p.degree, '') AS degree, nullif(p.linkedinJobTitle, '') AS linkedinJobTitle, nullif(p.companyName, '') AS companyName, nullif(p.companyID, '') AS companyID, nullif(p.timestamp, '') AS timestamp, nullif(p.lastCommentedAt, '') AS lastCommentedAt, p.commentUrl_list, p.comments_list, p.likescount_company, p.likescount_personal, p.commentcount_company, p.commentcount_personal FROM people p WHERE p.linkedin_identifier <> ''),
+idx AS (SELECT linkedin_identifier, max(id) AS id FROM lead_rows WHERE linkedin_identifier IS NOT NULL GROUP BY 1),
+d AS (
+  SELECT s.linkedin_identifier, i.id, list_filter([
+    CASE WHEN s.profileUrl IS DISTINCT FROM t.profileUrl THEN 'profileUrl' END,
+    CASE WHEN s.firstName IS DISTINCT FROM t.firstName THEN 'firstName' END,
+    CASE WHEN s.lastName IS DISTINCT FROM t.lastName THEN 'lastName' END,
+    CASE WHEN s.fullName IS DISTINCT FROM t.fullName THEN 'fullName' END,
+    CASE WHEN s.degree IS DISTINCT FROM t.degree THEN 'degree' END,
+    CASE WHEN s.linkedinJobTitle IS DISTINCT FROM t.linkedinJobTitle THEN 'linkedinJobTitle' END,
+    CASE WHEN s.companyName IS DISTINCT FROM t.companyName THEN 'companyName' END,
+    CASE WHEN s.companyID IS DISTINCT FROM t.companyID THEN 'companyID' END,
+    CASE WHEN s.timestamp IS DISTINCT FROM t.timestamp THEN 'timestamp' END,
+    CASE WHEN s.lastCommentedAt IS DISTINCT FROM t.lastCommentedAt THEN 'lastCommentedAt' END,
+    CASE WHEN s.commentUrl_list IS DISTINCT FROM t.commentUrl_list THEN 'commentUrl_list' END,
+    CASE WHEN s.comments_list IS DISTINCT FROM t.comments_list THEN 'comments_list' END,
+    CASE WHEN s.likescount_company IS DISTINCT FROM t.likescount_company THEN 'likescount_company' END,
+    CASE WHEN s.likescount_personal IS DISTINCT FROM t.likescount_personal THEN 'likescount_personal' END,
+    CASE WHEN s.commentcount_company IS DISTINCT FROM t.commentcount_company THEN 'commentcount_company' END,
+    CASE WHEN s.commentcount_personal IS DISTINCT FROM t.commentcount_personal THEN 'commentcount_personal' END
+  ], lambda x: x IS NOT NULL) AS changed
+  FROM src s JOIN idx i USING (linkedin_identifier) JOIN lead_rows t ON t.id = i.id)
+SELECT * FROM d WHERE len(changed) > 0
+"""
+
+HOSTED_COLUMNS = [*eng.summary_columns(), "id", "tags", "engagement_rate", "weekly_counts", "updated_on"]
+
+
 def _lead_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).lead_rows
 
@@ -119,7 +172,7 @@ def stale_target_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_safe_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every hosted row with NaN and infinities turned into null at any depth."""
-    return json_safe(_lead_rows(spark, base_dir))
+    return json_safe(_lead_rows(spark, base_dir)).select(*HOSTED_COLUMNS)
 
 
 def nan_path_audit(spark: SparkSession, base_dir: str) -> DataFrame:
