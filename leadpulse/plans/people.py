@@ -178,11 +178,14 @@ def lead_in_crm_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     resolved = crm_ops.resolve(people, t.crm_leads).select(KEY, F.lit(True).alias("in_crm"))
     orgs = t.crm_leads.where(F.col("org_name").isNotNull()).select(
         F.col("org_name").alias("companyName")).distinct().withColumn("account_in_crm", F.lit(True))
-    return (
-        people.join(resolved, KEY, "left").join(orgs, "companyName", "left")
-        .select(KEY, F.coalesce("in_crm", F.lit(False)).alias("in_crm"),
-                F.coalesce("account_in_crm", F.lit(False)).alias("account_in_crm"))
-    )
+    flagged = people.join(resolved, KEY, "left")
+    # People without a company cannot match an organisation; keeping them out
+    # of the company join stops the null key from gathering in one task.
+    with_company = flagged.where(F.col("companyName").isNotNull()).join(orgs, "companyName", "left")
+    without_company = flagged.where(F.col("companyName").isNull()).withColumn("account_in_crm", F.lit(False))
+    return with_company.unionByName(without_company).select(
+        KEY, F.coalesce("in_crm", F.lit(False)).alias("in_crm"),
+        F.coalesce("account_in_crm", F.lit(False)).alias("account_in_crm"))
 
 
 def crm_leads_without_engagement(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,17 +157,23 @@ def upsert_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_target_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hosted rows a sync will not update, with the first reason that applies."""
+    """Hosted rows a sync will not update, with the first reason that applies.
+
+    Rows without a usable key are answered directly; only keyed rows go
+    through the joins, so a large share of blank keys never lands in one task.
+    """
     rows = _lead_rows(spark, base_dir).select("id", KEY)
+    no_key = F.col(KEY).isNull() | (F.col(KEY) == F.lit(""))
+    keyed = rows.where(~no_key)
     people = eng.engaged_identifiers(Tables(spark, base_dir).engagements).withColumn("__engaged", F.lit(True))
-    newest = rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max("id").alias("__newest"))
-    j = rows.join(newest, KEY, "left").join(people, KEY, "left")
+    newest = keyed.groupBy(KEY).agg(F.max("id").alias("__newest"))
+    j = keyed.join(newest, KEY).join(people, KEY, "left")
     reason = (
-        F.when(F.col(KEY).isNull() | (F.col(KEY) == F.lit("")), F.lit("no key"))
-        .when(F.col("id") < F.col("__newest"), F.lit("shadowed"))
+        F.when(F.col("id") < F.col("__newest"), F.lit("shadowed"))
         .when(F.col("__engaged").isNull(), F.lit("no engagement"))
     )
-    return j.select("id", KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+    stale = j.select("id", KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rows.where(no_key).withColumn("reason", F.lit("no key")).unionByName(stale)
 
 
 def json_safe_rows(spark: SparkSession, base_dir: str) -> DataFrame:
