@@ -61,7 +61,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """(node, component) for every node; component is the least node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same type.  Stops when a round leaves the edge set unchanged.
+    same type.  Stops as soon as the edges form a star forest: each star is then
+    one component whose centre is its least node (edges are kept as ``a < b``).
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     e = _normalize(edges, "src", "dst").checkpoint(eager=True)

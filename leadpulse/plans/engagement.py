@@ -62,7 +62,7 @@ _REPORT_FIELDS = """  first(occupation ORDER BY src_rank, seq, lseq) FILTER (WHE
   first(last_engagement ORDER BY src_rank, seq, lseq) FILTER (WHERE last_engagement IS NOT NULL) AS last_engagement,
 """
 
-# Reference statement of the engagement summary for DuckDB, over views named
+# The engagement summary stated for DuckDB, over views named
 # after the tables.  It joins row by row and orders explicitly, the way the
 # summary is defined, so it checks the two-phase Spark plan independently.
 ENGAGEMENT_SUMMARY_SQL = _SUMMARY_TEMPLATE.replace("{report_fields}", "")

@@ -224,6 +224,7 @@ def lead_report(spark: SparkSession, base_dir: str,
     """
     t = Tables(spark, base_dir)
     people = eng.extended_summary(t.engagements, t.leads, sources)
+    # Names come from the same summary, so its aggregation is shared with the report rows.
     resolved = crm_ops.resolve(people.select(KEY, "fullName"), t.crm_leads)
     stats = msg.stats_by_identifier(msg.message_summary(t.inbox_messages), KEY)
     return (

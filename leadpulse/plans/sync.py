@@ -221,11 +221,13 @@ def work_list(spark: SparkSession, base_dir: str, sources: Sequence[str] = eng.D
 def upsert_payloads(spark: SparkSession, base_dir: str, batch_size: int = upsert.BATCH_SIZE) -> DataFrame:
     """The sync's update and create requests as JSON batches of at most ``batch_size`` rows."""
     ensure_checkpoint_dir(spark)
-    source = upsert.clean_source(_source(spark, base_dir))
-    planned = upsert.plan_upsert(source, _lead_rows(spark, base_dir), KEY).checkpoint(eager=True)
+    t = Tables(spark, base_dir)
+    source = upsert.clean_source(eng.engagement_summary(t.engagements, t.leads))
+    # Batch numbering reads the planned rows twice (numbering and bucket
+    # offsets), so they are materialised once.
+    planned = upsert.plan_upsert(source, t.lead_rows, KEY).checkpoint(eager=True)
     columns = [c for c in source.columns if c not in upsert.PROTECTED]
-    buckets = upsert.bucket_count(planned.count())
-    return upsert.payload_batches(planned, columns, KEY, batch_size, buckets)
+    return upsert.payload_batches(planned, columns, KEY, batch_size, upsert.bucket_count(planned.count()))
 
 
 def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -1,4 +1,4 @@
-"""Engagement rollup: hand-worked cases and the DuckDB reference statement."""
+"""Engagement rollup: hand-worked cases and the equivalent DuckDB statement."""
 
 from __future__ import annotations
 
@@ -85,17 +85,17 @@ def test_other_sources_order_after_configured_ones(spark):
 
 
 def test_source_names_are_parameters(spark):
-    e = _eng(spark, [dict(source="silk", seq=0, profileUrl=U + "a", postsUrl="p")])
-    df = eng.engagement_summary(e, _leads(spark, []), sources=("silk", "hanne"))
-    assert "likescount_silk" in df.columns and "commentcount_hanne" in df.columns
-    assert df.collect()[0].likescount_silk == 1
+    e = _eng(spark, [dict(source="brand", seq=0, profileUrl=U + "a", postsUrl="p")])
+    df = eng.engagement_summary(e, _leads(spark, []), sources=("brand", "founder"))
+    assert "likescount_brand" in df.columns and "commentcount_founder" in df.columns
+    assert df.collect()[0].likescount_brand == 1
 
 
-def test_matches_reference_sql(spark, sf_mid):
+def test_matches_duckdb_statement(spark, sf_mid):
     cols, rows = duck_query(sf_mid, ENGAGEMENT_SUMMARY_SQL)
     assert_same_rows(engagement_summary(spark, sf_mid), cols, rows)
 
 
-def test_odd_tables_match_reference_sql(spark, odd_dir):
+def test_odd_tables_match_duckdb_statement(spark, odd_dir):
     cols, rows = duck_query(odd_dir, ENGAGEMENT_SUMMARY_SQL)
     assert_same_rows(engagement_summary(spark, odd_dir), cols, rows)
