@@ -11,7 +11,7 @@ from leadpulse.sources import Tables
 # Profile URL of the inbox owner of the export, compared exactly with senders.
 INBOX_OWNER = "https://www.social.example/in/tesse-marolijn-91c0ae"
 
-_SIDES_SQL = """
+SIDES_SQL = """
 s AS (
   SELECT sender_profile_url AS Profile,
     last(from_name ORDER BY seq) FILTER (WHERE from_name IS NOT NULL) AS Name,
@@ -25,20 +25,20 @@ r AS (
 """
 
 # Full outer join of the two sides on profile and null-safe name.
-MESSAGE_SUMMARY_SQL = "WITH " + _SIDES_SQL + """
+MESSAGE_SUMMARY_SQL = "WITH " + SIDES_SQL + """
 SELECT coalesce(s.Profile, r.Profile) AS Profile, coalesce(s.Name, r.Name) AS Name,
   s.messages_sent, s.last_sent, r.messages_received, r.last_received
 FROM s FULL OUTER JOIN r ON s.Profile = r.Profile AND s.Name IS NOT DISTINCT FROM r.Name
 WHERE coalesce(s.Profile, r.Profile) NOT LIKE '%,%'
 """
 
-MESSAGES_SENT_SQL = "WITH " + _SIDES_SQL + """
+MESSAGES_SENT_SQL = "WITH " + SIDES_SQL + """
 SELECT Profile, Name, messages_sent, last_sent,
   CAST(row_number() OVER (ORDER BY messages_sent DESC, Profile) AS INTEGER) AS rank
 FROM s
 """
 
-MESSAGES_RECEIVED_SQL = "WITH " + _SIDES_SQL + """
+MESSAGES_RECEIVED_SQL = "WITH " + SIDES_SQL + """
 SELECT Profile, Name, messages_received, last_received,
   CAST(row_number() OVER (ORDER BY messages_received DESC, Profile) AS INTEGER) AS rank
 FROM r
