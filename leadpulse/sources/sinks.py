@@ -28,8 +28,17 @@ def _to_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """A folder of CSV part files with a header; nested values as JSON text."""
-    _to_text(df).write.mode("errorifexists").option("header", True).csv(path)
+    """A folder of CSV part files with a header; nested values as JSON text.
+
+    Quotes inside fields are doubled (RFC 4180) rather than backslash-escaped,
+    so spreadsheet tools and standard CSV readers get the JSON arrays back
+    intact.
+    """
+    (
+        _to_text(df).write.mode("errorifexists")
+        .option("header", True).option("escape", '"').option("quoteAll", False)
+        .csv(path)
+    )
     return path
 
 
