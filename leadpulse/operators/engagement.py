@@ -65,6 +65,19 @@ def summary_columns(sources: Sequence[str] = DEFAULT_SOURCES, key: str = KEY) ->
     ]
 
 
+def union_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Feeds landed separately, tagged with their source name and unioned by column name.
+
+    Columns missing from a feed read as null; the dict order is the source
+    order used for first-non-null values and list order.
+    """
+    tagged = [df.withColumn("source", F.lit(name)) for name, df in feeds.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def with_identifier(engagements: DataFrame, key: str = KEY) -> DataFrame:
     """Engagement rows keyed by identifier; rows without one are dropped."""
     return engagements.withColumn(key, profile_identifier("profileUrl")).where(F.col(key).isNotNull())

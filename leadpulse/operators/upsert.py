@@ -48,6 +48,19 @@ def clean_source(source: DataFrame, key: str = KEY) -> DataFrame:
     return json_safe(blank_to_null(source)).where(F.col(key).isNotNull())
 
 
+def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first row of each key by ``order`` (rows with a null key are dropped).
+
+    Planned as ``min(struct(order..., row))`` per key, which aggregates
+    map-side, instead of a window that would sort a hot key in one task.
+    """
+    rest = [c for c in df.columns if c != key]
+    packed = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
+                      *[F.col(f"`{c}`").alias(c) for c in rest])
+    firsts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(packed).alias("__first"))
+    return firsts.select(key, *[F.col("__first")[c].alias(c) for c in rest]).select(*df.columns)
+
+
 def key_index(target: DataFrame, key: str = KEY) -> DataFrame:
     """Per non-null key: the row id a sync updates (greatest id) and how many rows hold it."""
     return target.where(F.col(key).isNotNull()).groupBy(key).agg(

@@ -251,7 +251,9 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "engagement_sync")
     t = Tables(spark, base_dir)
     summary = eng.engagement_summary(t.engagements, t.leads, sources, key).checkpoint(eager=True)
-    source = upsert.clean_source(summary, key)
+    # The summary already has one row per key; keeping the first row per key
+    # guards callers that pass other sources with repeated keys.
+    source = upsert.first_per_key(upsert.clean_source(summary, key), key, [key])
     sinks.fail_on_non_finite(source)
     sinks.export_csv(summary.orderBy(key), f"{out_dir}/export")
     target = t.lead_rows

@@ -99,3 +99,11 @@ def test_matches_duckdb_statement(spark, sf_mid):
 def test_odd_tables_match_duckdb_statement(spark, odd_dir):
     cols, rows = duck_query(odd_dir, ENGAGEMENT_SUMMARY_SQL)
     assert_same_rows(engagement_summary(spark, odd_dir), cols, rows)
+
+
+def test_separately_landed_feeds_are_tagged_and_unioned(spark):
+    company = _eng(spark, [dict(source="x", seq=0, profileUrl=U + "a", comments="c1")]).drop("source")
+    personal = _eng(spark, [dict(source="x", seq=0, profileUrl=U + "a", comments="p1")]).drop("source", "occupation")
+    feeds = eng.union_feeds({"company": company, "personal": personal})
+    r = eng.engagement_summary(feeds, _leads(spark, [])).collect()[0]
+    assert r.comments_list == ["c1", "p1"] and (r.commentcount_company, r.commentcount_personal) == (1, 1)

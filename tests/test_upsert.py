@@ -120,3 +120,11 @@ def test_engagement_sync_end_to_end(spark, sf_small):
     for k, (tags, rate) in before.items():
         assert after[k][0] == tags
         assert (after[k][1] == rate) or (after[k][1] != after[k][1] and rate != rate)
+
+
+def test_first_per_key_keeps_the_earliest_row(spark):
+    df = spark.createDataFrame(
+        [("a", 3, "late"), ("a", 1, "early"), ("b", 2, None), (None, 0, "no key"), ("a", 2, "middle")],
+        "k string, o int, v string")
+    got = {r.k: (r.o, r.v) for r in upsert.first_per_key(df, "k", ["o"]).collect()}
+    assert got == {"a": (1, "early"), "b": (2, None)}
