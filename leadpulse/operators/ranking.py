@@ -64,12 +64,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", buckets: int = 64, spread_on: Sequence[str] = ()) -> DataFrame:
+                    rank_col: str = "rank", buckets: int = 512, spread_on: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k.
 
     Rows are first cut to their ``k`` best within (group, hash bucket of
     ``spread_on``), so a group with millions of rows never lands in one task;
-    the final ranking then sees at most ``k * buckets`` rows per group.
+    the final ranking then sees at most ``k * buckets`` rows per group.  The
+    bucket windows are spread over the shuffle partitions, so many buckets
+    cost nothing on small inputs.
     """
     group_cols = [F.col(g) for g in group]
     if spread_on:
