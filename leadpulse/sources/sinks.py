@@ -50,12 +50,12 @@ def fail_on_non_finite(df: DataFrame) -> None:
         raise ValueError(f"non-finite number left in payload: {bad[0]['p']}")
 
 
-def write_payloads(payloads: DataFrame, path: str) -> str:
+def write_payloads(payloads: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write update batches, then create batches, as JSON lines under ``path/<op>``."""
     for op in ("update", "create"):
         (
             payloads.where(F.col("op") == F.lit(op)).orderBy("batch")
-            .write.mode("errorifexists").json(f"{path}/{op}")
+            .write.mode(mode).json(f"{path}/{op}")
         )
     return path
 
