@@ -206,6 +206,18 @@ SELECT linkedin_identifier,
 FROM a
 """
 
+ENGAGEMENT_BY_WEEK_SQL = f"""
+SELECT {_IDENT.format('profileUrl')} AS linkedin_identifier,
+  CAST(date_trunc('week', CAST(left(timestamp, 10) AS DATE)) AS DATE) AS week_start, source,
+  count(*) AS n_rows,
+  CAST(sum(CASE WHEN postsUrl IS NULL THEN 0
+                ELSE length(postsUrl) - length(replace(postsUrl, '|', '')) + 1 END) AS BIGINT) AS likes,
+  CAST(sum(len({_items('comments')})) AS BIGINT) AS comments
+FROM engagements
+WHERE timestamp IS NOT NULL AND {_ISO.format('timestamp')} AND profileUrl IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 
 def _keyed(t: Tables) -> DataFrame:
     return t.engagements.withColumn(KEY, profile_identifier("profileUrl"))
@@ -464,3 +476,18 @@ def previous_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(decisions, KEY, "left")
         .select(KEY, "run_id", "event_time", "is_first", "previous_run_id", "previous_time", "last_decision")
     )
+
+
+def engagement_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person, week (starting Monday) and feed: scraped rows, likes and comments.
+
+    Shows how a person's engagement develops instead of lifetime totals; rows
+    without a valid scrape time or identifier are left out.
+    """
+    e = eng.with_identifier(Tables(spark, base_dir).engagements).where(is_iso_utc("timestamp"))
+    week = F.date_trunc("week", F.to_date(F.substring("timestamp", 1, 10))).cast("date")
+    return e.groupBy(KEY, week.alias("week_start"), "source").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(pipe_like_count("postsUrl")).alias("likes"),
+        F.sum(F.size(split_items("comments"))).cast("long").alias("comments"),
+    )

@@ -148,6 +148,18 @@ SELECT p.linkedin_identifier, p.profileUrl, p.firstName, p.lastName, p.fullName,
 FROM people p LEFT JOIN res r USING (linkedin_identifier) LEFT JOIN st USING (linkedin_identifier)
 """
 
+CRM_ACCOUNT_ENGAGEMENT_SQL = "WITH " + _PEOPLE_SQL + """,
+orgs AS (SELECT org_name, count(*) AS crm_leads FROM crm_leads WHERE org_name IS NOT NULL GROUP BY 1),
+eng AS (
+  SELECT companyName AS org_name, count(*) AS engaged_people,
+    CAST(sum(likescount_company + likescount_personal) AS BIGINT) AS likes,
+    CAST(sum(commentcount_company + commentcount_personal) AS BIGINT) AS comments
+  FROM people WHERE companyName IS NOT NULL GROUP BY 1)
+SELECT o.org_name, o.crm_leads, coalesce(e.engaged_people, 0) AS engaged_people,
+  coalesce(e.likes, 0) AS likes, coalesce(e.comments, 0) AS comments
+FROM orgs o LEFT JOIN eng e USING (org_name)
+"""
+
 
 def _summary(t: Tables, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
     return eng.engagement_summary(t.engagements, t.leads, sources)
@@ -271,3 +283,26 @@ def unenriched_engagers(spark: SparkSession, base_dir: str) -> DataFrame:
     per_person = eng.with_identifier(t.engagements).groupBy(KEY).agg(
         first_non_null("fullName", "seq").alias("fullName"), F.count(F.lit(1)).alias("n_rows"))
     return per_person.join(slugs, KEY, "left_anti").select(KEY, "fullName", "n_rows")
+
+
+def crm_account_engagement(spark: SparkSession, base_dir: str,
+                           sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
+    """Per CRM organisation: its CRM leads and how many engaged people work there, with their totals.
+
+    Accounts are matched on the exact organisation text, like the account flag
+    of ``lead_in_crm_flags``; both sides are aggregated per organisation
+    before the join.
+    """
+    t = Tables(spark, base_dir)
+    likes = sum((F.col(eng.likes_column(s)) for s in sources), F.lit(0).cast("long"))
+    comments = sum((F.col(eng.comments_column(s)) for s in sources), F.lit(0).cast("long"))
+    orgs = t.crm_leads.where(F.col("org_name").isNotNull()).groupBy("org_name").agg(
+        F.count(F.lit(1)).alias("crm_leads"))
+    engaged = (
+        _summary(t, sources).where(F.col("companyName").isNotNull())
+        .groupBy(F.col("companyName").alias("org_name"))
+        .agg(F.count(F.lit(1)).alias("engaged_people"), F.sum(likes).alias("likes"), F.sum(comments).alias("comments"))
+    )
+    return orgs.join(engaged, "org_name", "left").select(
+        "org_name", "crm_leads",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("engaged_people", "likes", "comments")])
