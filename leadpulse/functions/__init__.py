@@ -4,7 +4,6 @@ from leadpulse.functions.columns import (
     first_non_null,
     first_non_null_state,
     last_non_null,
-    non_null_sum,
     source_rank,
 )
 from leadpulse.functions.identity import (
@@ -27,7 +26,6 @@ from leadpulse.functions.times import (
     inbox_timestamp,
     is_iso_utc,
     iso_utc_timestamp,
-    seconds_between,
     starts_with_day,
 )
 
@@ -43,14 +41,12 @@ __all__ = [
     "json_safe",
     "last_non_null",
     "last_path_segment",
-    "non_null_sum",
     "percent_decode",
     "pipe_like_count",
     "post_urn",
     "profile_identifier",
     "raw_items",
     "safe_value",
-    "seconds_between",
     "source_rank",
     "split_items",
     "split_urls",

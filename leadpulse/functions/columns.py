@@ -43,7 +43,3 @@ def source_rank(source, sources) -> Column:
     pos = F.array_position(F.array(*[F.lit(s) for s in sources]), as_col(source))
     return F.when(pos == 0, F.lit(len(sources) + 1)).otherwise(pos).cast("int")
 
-
-def non_null_sum(c) -> Column:
-    """``sum`` that returns 0 for a group with only nulls."""
-    return F.coalesce(F.sum(as_col(c)), F.lit(0))

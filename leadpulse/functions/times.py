@@ -52,7 +52,3 @@ def epoch_ms_utc_date(ms) -> Column:
     """UTC calendar day of an epoch-millisecond value."""
     return F.date_from_unix_date(F.floor(as_col(ms) / F.lit(86_400_000)).cast("int"))
 
-
-def seconds_between(later, earlier) -> Column:
-    """Whole-and-fractional seconds from ``earlier`` to ``later``."""
-    return (F.unix_micros(as_col(later)) - F.unix_micros(as_col(earlier))) / F.lit(1_000_000.0)
