@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadpulse.functions import percent_decode, profile_identifier, split_urls
 from leadpulse.operators import engagement as eng
 from leadpulse.operators.graph import connected_components
+from leadpulse.plans.engagement import ENGAGEMENT_SUMMARY_SQL
 from leadpulse.sources import Tables
 
 KEY = eng.KEY
@@ -16,6 +17,43 @@ KEY = eng.KEY
 # carry exact-name links and are never reported.
 PROFILE, CRM, NAME = 0, 1, 2
 
+_IDENT = "url_decode(regexp_extract(rtrim({0}, '/'), '[^/]*$'))"
+
+# Persons as connected components, found by propagating node labels over the
+# links until nothing changes, then keeping each node's least label.  Labels
+# are (kind, text, number) so profiles sort before CRM leads.
+IDENTITY_RESOLUTION_SQL = "WITH RECURSIVE people AS (" + ENGAGEMENT_SUMMARY_SQL + f"""),
+profiles AS (
+  SELECT DISTINCT i FROM (
+    SELECT {_IDENT.format('profileUrl')} AS i FROM engagements
+    UNION ALL SELECT url_decode(linkedinProfileSlug) FROM leads
+    UNION ALL SELECT {_IDENT.format('linkedin_url')} FROM crm_leads
+    UNION ALL SELECT {_IDENT.format('sender_profile_url')} FROM inbox_messages
+    UNION ALL SELECT {_IDENT.format('u')} FROM (
+      SELECT unnest(string_split(recipient_profile_urls, ',')) AS u FROM inbox_messages))
+  WHERE i IS NOT NULL),
+nodes AS (
+  SELECT struct_pack(r := 0, k := i, n := CAST(0 AS BIGINT)) AS node FROM profiles
+  UNION ALL SELECT struct_pack(r := 1, k := '', n := id) FROM crm_leads),
+links AS (
+  SELECT struct_pack(r := 1, k := '', n := id) AS a,
+         struct_pack(r := 0, k := {_IDENT.format('linkedin_url')}, n := CAST(0 AS BIGINT)) AS b
+  FROM crm_leads WHERE linkedin_url IS NOT NULL
+  UNION ALL
+  SELECT struct_pack(r := 1, k := '', n := c.id), struct_pack(r := 0, k := p.linkedin_identifier, n := CAST(0 AS BIGINT))
+  FROM crm_leads c JOIN people p ON c.name = p.fullName),
+edges AS (SELECT a AS src, b AS dst FROM links UNION SELECT b, a FROM links),
+reach(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+best AS (SELECT node, min(label) AS label FROM reach GROUP BY node)
+SELECT CASE WHEN node.r = 0 THEN 'profile' ELSE 'crm' END AS node_kind,
+  CASE WHEN node.r = 0 THEN node.k ELSE CAST(node.n AS VARCHAR) END AS node_key,
+  CASE WHEN label.r = 0 THEN label.k ELSE 'crm:' || CAST(label.n AS VARCHAR) END AS person_key
+FROM best
+"""
+
 
 def _node(kind: int, text: Column, number: Column) -> Column:
     return F.struct(F.lit(kind).alias("r"), text.cast("string").alias("k"), number.cast("long").alias("n"))
