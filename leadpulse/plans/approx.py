@@ -14,6 +14,19 @@ from leadpulse.sources import Tables
 
 KEY = eng.KEY
 
+# Exact heavy commenters: what the approximate job returns when it counts exactly.
+APPROX_TOP_COMMENTERS_SQL = r"""
+WITH c AS (
+  SELECT url_decode(regexp_extract(rtrim(profileUrl, '/'), '[^/]*$')) AS linkedin_identifier,
+    sum(len(list_filter(list_transform(string_split(coalesce(comments, ''), '|'),
+      lambda p: regexp_replace(p, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')),
+      lambda p: p <> ''))) AS c
+  FROM engagements GROUP BY 1),
+k AS (SELECT * FROM c WHERE linkedin_identifier IS NOT NULL),
+t AS (SELECT sum(c) AS n FROM k)
+SELECT linkedin_identifier, CAST(c AS DOUBLE) AS comments_approx FROM k, t WHERE c > 0 AND c >= n * 0.01
+"""
+
 
 def approx_distinct_engagers(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Per liked post, the estimated number of distinct people who liked it.
