@@ -11,16 +11,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields too few tasks.
+def spread(df: DataFrame, max_tasks: int = 64) -> DataFrame:
+    """Round-robin the rows over more tasks when the scan yields too few.
 
     A table landed as one file with a single row group is read by one task,
     which would then run every per-row expression (URL decoding, splitting)
-    alone.  Large inputs already split into at least one task per core and
-    are returned unchanged, so they never pay the extra exchange.  Filters
-    and column pruning still reach the scan below the exchange.
+    alone.  Such a file is at most a few hundred megabytes, so up to
+    ``max_tasks`` tasks (never more than the cluster's parallelism) are
+    enough; a big cluster does not cut a small table into thousands of empty
+    tasks.  Large inputs already split into at least that many tasks and are
+    returned unchanged, so they never pay the extra exchange.  Filters and
+    column pruning still reach the scan below the exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_tasks)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
