@@ -23,6 +23,7 @@ from leadpulse.functions import (
 )
 from leadpulse.functions.times import DAY_T_PREFIX_PATTERN
 from leadpulse.operators import engagement as eng
+from leadpulse.operators.comments import comments_by_post
 from leadpulse.operators import messages as msg
 from leadpulse.operators.ranking import positions_within_groups, top_k_per_group
 from leadpulse.session import new_work_dir
@@ -434,27 +435,10 @@ def post_urns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def comment_urn_map(spark: SparkSession, base_dir: str, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
-    """Per engaged person, a map from post URN to their comment text on it (last one wins).
-
-    URL items without a URN are dropped before pairing by position, so later
-    texts shift onto earlier posts, and both lists are cut to the shorter
-    length.  Pairs are exploded and reduced with a group-by on (person, URN),
-    which stays linear in list length and spreads a heavy commenter's pairs
-    over many tasks.
-    """
+    """Per engaged person, a map from post URN to their comment text on it (last one wins)."""
     t = Tables(spark, base_dir)
     summary = eng.engagement_summary(t.engagements, t.leads, sources).select(KEY, "commentUrl_list", "comments_list")
-    urns = F.filter(F.transform("commentUrl_list", post_urn), lambda u: u.isNotNull())
-    pairs = (
-        summary.select(KEY, "comments_list", F.posexplode(urns).alias("i", "urn"))
-        .where(F.col("i") < F.size("comments_list"))
-        .select(KEY, "urn", "i", F.element_at("comments_list", F.col("i") + 1).alias("text"))
-    )
-    last = pairs.groupBy(KEY, "urn").agg(F.max_by("text", "i").alias("text"))
-    maps = last.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("urn", "text"))).alias("m"))
-    empty = F.create_map().cast("map<string,string>")
-    return summary.select(KEY).join(maps, KEY, "left").select(
-        KEY, F.coalesce(F.col("m"), empty).alias("comments_by_post"))
+    return comments_by_post(summary, KEY)
 
 
 def previous_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
