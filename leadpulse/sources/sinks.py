@@ -51,10 +51,15 @@ def fail_on_non_finite(df: DataFrame) -> None:
 
 
 def write_payloads(payloads: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write update batches, then create batches, as JSON lines under ``path/<op>``."""
+    """Write update batches, then create batches, as JSON lines under ``path/<op>``.
+
+    The batches are materialised once (checkpoint), so numbering them is not
+    repeated for the second write; files are sorted by batch within each part.
+    """
+    done = payloads.checkpoint(eager=True)
     for op in ("update", "create"):
         (
-            payloads.where(F.col("op") == F.lit(op)).orderBy("batch")
+            done.where(F.col("op") == F.lit(op)).sortWithinPartitions("batch")
             .write.mode(mode).json(f"{path}/{op}")
         )
     return path
