@@ -64,3 +64,10 @@ def test_batch_log_compaction_keeps_every_row_once(spark):
     # Replaying a compacting batch rewrites the same rows.
     log.write(spark.createDataFrame([(5, i) for i in range(6)], "batch long, i long"), 5)
     assert log.read_all().count() == sum(b + 1 for b in range(8))
+
+
+def test_command_line_lists_the_jobs():
+    from leadpulse.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("engagement_summary", "message_summary", "engagement_sync", "identity_resolution", "lead_report"):
+        assert name in jobs
