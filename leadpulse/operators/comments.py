@@ -19,16 +19,19 @@ def comments_by_post(people: DataFrame, key: str = KEY, urls: str = "commentUrl_
     length; a URN paired twice keeps its last text.  Pairs are exploded and
     reduced with a group-by on (person, URN), which stays linear in list
     length and spreads a heavy commenter's pairs over many tasks.  People with
-    no pair get an empty map.
+    no pair get an empty map.  ``people`` is read once.
     """
     urns = F.filter(F.transform(urls, post_urn), lambda u: u.isNotNull())
-    pairs = (
-        people.select(key, texts, F.posexplode(urns).alias("i", "urn"))
-        .where(F.col("i") < F.size(texts))
-        .select(key, "urn", "i", F.element_at(texts, F.col("i") + 1).alias("text"))
+    # posexplode_outer keeps people without any URN (one row with a null URN),
+    # so every person survives to the final aggregate without a second pass.
+    exploded = people.select(key, texts, F.posexplode_outer(urns).alias("i", "urn"))
+    paired = F.col("urn").isNotNull() & (F.col("i") < F.size(texts))
+    pairs = exploded.select(
+        key,
+        F.when(paired, F.col("urn")).alias("urn"),
+        F.when(paired, F.col("i")).alias("i"),
+        F.when(paired, F.element_at(texts, F.col("i") + 1)).alias("text"),
     )
     last = pairs.groupBy(key, "urn").agg(F.max_by("text", "i").alias("text"))
-    maps = last.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("urn", "text"))).alias("m"))
-    empty = F.create_map().cast("map<string,string>")
-    return people.select(key).join(maps, key, "left").select(
-        key, F.coalesce(F.col("m"), empty).alias("comments_by_post"))
+    entries = F.collect_list(F.when(F.col("urn").isNotNull(), F.struct("urn", "text")))
+    return last.groupBy(key).agg(F.map_from_entries(entries).alias("comments_by_post"))

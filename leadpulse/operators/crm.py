@@ -10,6 +10,15 @@ from leadpulse.functions import profile_identifier
 KEY = "linkedin_identifier"
 
 
+def salted_key(value, fallback) -> F.Column:
+    """Join key that is ``value``, or a unique non-matching text built from ``fallback`` when null.
+
+    Used with an extra ``value IS NOT NULL`` join condition, it spreads rows
+    with a null key over all tasks of an outer join without changing results.
+    """
+    return F.coalesce(value, F.concat(F.lit("\u0000"), fallback.cast("string")))
+
+
 def with_crm_identifier(crm: DataFrame) -> DataFrame:
     """CRM leads with the identifier of their profile URL (same rule as scraped URLs)."""
     return crm.withColumn("crm_identifier", profile_identifier("linkedin_url"))
@@ -33,42 +42,71 @@ def match_by_name(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFram
     return p.join(c, "name").select(key, "crm_id", "name")
 
 
-def resolve(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
-    """At most one CRM lead per person: the lowest id among identifier and name matches.
+def resolve_all(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
+    """Every person row with its resolved CRM lead (``crm_id`` ... null when none).
 
-    Only the lowest id per name and per identifier can ever win, so the CRM side
-    is reduced to one row per name and one per identifier before joining; a
-    common name therefore never multiplies rows.  An id reached both ways
-    counts as an identifier match.
+    Only the lowest id per identifier and per name can ever win, so the CRM
+    side is reduced to one row per identifier and one per name first; each
+    person then meets at most one candidate of each kind through two left
+    joins, and the smaller id wins (an id reached both ways counts as an
+    identifier match).  ``people`` is read once, so its plan is not repeated,
+    and a common name never multiplies rows.
     """
     lead = F.struct(F.col("id").alias("crm_id"), "name", "org_name", "add_time")
     named = crm.where(F.col("name").isNotNull())
     by_ident = (
         with_crm_identifier(named).where(F.col("crm_identifier").isNotNull())
-        .groupBy("crm_identifier").agg(F.min(lead).alias("lead"))
+        .groupBy(F.col("crm_identifier").alias("__ci")).agg(F.min(lead).alias("__by_ident"))
     )
-    by_name = named.groupBy(F.col("name").alias("crm_name")).agg(F.min(lead).alias("lead"))
-
-    ident_hits = people.select(key).join(by_ident, people[key] == by_ident["crm_identifier"]).select(
-        key, F.struct(F.col("lead.crm_id"), F.lit(0).alias("via"), F.col("lead")).alias("c"))
-    name_hits = people.select(key, "fullName").join(by_name, F.col("fullName") == F.col("crm_name")).select(
-        key, F.struct(F.col("lead.crm_id"), F.lit(1).alias("via"), F.col("lead")).alias("c"))
-    best = ident_hits.unionByName(name_hits).groupBy(key).agg(F.min("c").alias("c"))
-    return best.select(
-        key,
-        F.col("c.crm_id").alias("crm_id"),
-        F.when(F.col("c.via") == 0, F.lit("identifier")).otherwise(F.lit("name")).alias("matched_by"),
-        F.col("c.lead.name").alias("name"),
-        F.col("c.lead.org_name").alias("org_name"),
-        F.col("c.lead.add_time").alias("add_time"),
+    by_name = named.groupBy(F.col("name").alias("__cn")).agg(F.min(lead).alias("__by_name"))
+    with_ident = people.join(by_ident, people[key] == by_ident["__ci"], "left")
+    # A missing name is replaced in the join key by the person's own key, so
+    # such rows spread over tasks instead of gathering under one null key;
+    # the extra condition keeps them from ever matching.
+    name_key = salted_key(F.col("fullName"), F.col(key))
+    joined = with_ident.join(
+        by_name, (name_key == by_name["__cn"]) & F.col("fullName").isNotNull(), "left")
+    ident_c = F.when(F.col("__by_ident").isNotNull(),
+                     F.struct(F.col("__by_ident.crm_id").alias("crm_id"), F.lit(0).alias("via"),
+                              F.col("__by_ident").alias("lead")))
+    name_c = F.when(F.col("__by_name").isNotNull(),
+                    F.struct(F.col("__by_name.crm_id").alias("crm_id"), F.lit(1).alias("via"),
+                             F.col("__by_name").alias("lead")))
+    best = F.least(ident_c, name_c)
+    return joined.withColumn("__best", best).select(
+        *[F.col(f"`{c}`") for c in people.columns],
+        F.col("__best.crm_id").alias("crm_id"),
+        F.when(F.col("__best.via") == 0, F.lit("identifier"))
+        .when(F.col("__best.via") == 1, F.lit("name")).alias("matched_by"),
+        F.col("__best.lead.name").alias("name"),
+        F.col("__best.lead.org_name").alias("org_name"),
+        F.col("__best.lead.add_time").alias("add_time"),
     )
 
 
+def resolve(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
+    """At most one CRM lead per person: the lowest id among identifier and name matches.
+
+    People without any candidate are absent.
+    """
+    return resolve_all(people.select(key, "fullName"), crm, key).where(F.col("crm_id").isNotNull()).select(
+        key, "crm_id", "matched_by", "name", "org_name", "add_time")
+
+
 def matched_crm_ids(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
-    """Distinct ids of CRM leads matched to any person by identifier or by name."""
+    """Distinct ids of CRM leads matched to any person by identifier or by name.
+
+    People and CRM leads are both turned into (kind, value) rows, identifier
+    and name, so a single semi-join finds every match and ``people`` is read
+    once.
+    """
+    values = people.select(F.explode(F.array(
+        F.struct(F.lit("identifier").alias("kind"), F.col(key).alias("value")),
+        F.struct(F.lit("name").alias("kind"), F.col("fullName").alias("value")),
+    )).alias("v")).select("v.*").where(F.col("value").isNotNull()).distinct()
     named = with_crm_identifier(crm).where(F.col("name").isNotNull())
-    ids = people.select(F.col(key).alias("crm_identifier")).distinct()
-    names = people.where(F.col("fullName").isNotNull()).select(F.col("fullName").alias("name")).distinct()
-    by_ident = named.join(ids, "crm_identifier", "left_semi").select("id")
-    by_name = named.join(names, "name", "left_semi").select("id")
-    return by_ident.unionByName(by_name).distinct()
+    crm_values = named.select("id", F.explode(F.array(
+        F.struct(F.lit("identifier").alias("kind"), F.col("crm_identifier").alias("value")),
+        F.struct(F.lit("name").alias("kind"), F.col("name").alias("value")),
+    )).alias("v")).select("id", "v.*").where(F.col("value").isNotNull())
+    return crm_values.join(values, ["kind", "value"], "left_semi").select("id").distinct()

@@ -14,6 +14,7 @@ from leadpulse.operators import messages as msg
 from leadpulse.operators.ranking import top_k
 from leadpulse.plans.engagement import ENGAGEMENT_SUMMARY_SQL, EXTENDED_SUMMARY_SQL
 from leadpulse.plans.messages import MESSAGE_SUMMARY_SQL
+from leadpulse.session import ensure_checkpoint_dir
 from leadpulse.sources import Tables
 
 KEY = eng.KEY
@@ -187,17 +188,15 @@ def lead_in_crm_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each engaged person: are they, or is their company, already in the CRM?"""
     t = Tables(spark, base_dir)
     people = _summary(t).select(KEY, "fullName", "companyName")
-    resolved = crm_ops.resolve(people, t.crm_leads).select(KEY, F.lit(True).alias("in_crm"))
+    flagged = crm_ops.resolve_all(people, t.crm_leads).withColumn("in_crm", F.col("crm_id").isNotNull())
     orgs = t.crm_leads.where(F.col("org_name").isNotNull()).select(
         F.col("org_name").alias("companyName")).distinct().withColumn("account_in_crm", F.lit(True))
-    flagged = people.join(resolved, KEY, "left")
-    # People without a company cannot match an organisation; keeping them out
-    # of the company join stops the null key from gathering in one task.
-    with_company = flagged.where(F.col("companyName").isNotNull()).join(orgs, "companyName", "left")
-    without_company = flagged.where(F.col("companyName").isNull()).withColumn("account_in_crm", F.lit(False))
-    return with_company.unionByName(without_company).select(
-        KEY, F.coalesce("in_crm", F.lit(False)).alias("in_crm"),
-        F.coalesce("account_in_crm", F.lit(False)).alias("account_in_crm"))
+    orgs = orgs.withColumnRenamed("companyName", "__org")
+    # People without a company are salted by their key so they spread over
+    # tasks; the extra condition keeps them from matching.
+    company_key = crm_ops.salted_key(F.col("companyName"), F.col(KEY))
+    joined = flagged.join(orgs, (company_key == orgs["__org"]) & F.col("companyName").isNotNull(), "left")
+    return joined.select(KEY, "in_crm", F.coalesce("account_in_crm", F.lit(False)).alias("account_in_crm"))
 
 
 def crm_leads_without_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,12 +234,15 @@ def lead_report(spark: SparkSession, base_dir: str,
     partitioning.
     """
     t = Tables(spark, base_dir)
-    people = eng.extended_summary(t.engagements, t.leads, sources)
-    # Names come from the same summary, so its aggregation is shared with the report rows.
-    resolved = crm_ops.resolve(people.select(KEY, "fullName"), t.crm_leads)
+    # The report rows are materialised once; CRM resolution then reads a narrow
+    # (key, name) projection of them instead of recomputing the rollup, and
+    # its result joins back on the key the rows are partitioned by.
+    ensure_checkpoint_dir(spark)
+    people = eng.extended_summary(t.engagements, t.leads, sources).checkpoint(eager=True)
+    crm_lead = crm_ops.resolve(people.select(KEY, "fullName"), t.crm_leads).drop("matched_by")
     stats = msg.stats_by_identifier(msg.message_summary(t.inbox_messages), KEY)
     return (
-        people.join(resolved.drop("matched_by"), KEY, "left")
+        people.join(crm_lead, KEY, "left")
         .join(stats, KEY, "left")
         .select(
             KEY, "profileUrl", "firstName", "lastName", "fullName", "degree", "occupation",
