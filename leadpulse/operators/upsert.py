@@ -145,9 +145,12 @@ def assign_batches(planned: DataFrame, key: str = KEY, batch_size: int = BATCH_S
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("__bucket")
     rows = planned.withColumn("__bucket", bucket)
+    # Chunks per bucket follow from the bucket's row count, so the numbering
+    # window below runs once.
+    chunks = rows.groupBy("op", "__bucket").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(batch_size)).cast("long").alias("__n"))
     w = Window.partitionBy("op", "__bucket").orderBy(key)
     rows = rows.withColumn("__chunk", F.floor((F.row_number().over(w) - 1) / F.lit(batch_size)).cast("int"))
-    chunks = rows.groupBy("op", "__bucket").agg((F.max("__chunk") + 1).alias("__n"))
     offsets = chunks.select(
         "op", "__bucket",
         F.coalesce(F.sum("__n").over(

@@ -122,6 +122,37 @@ d AS (
 SELECT * FROM d WHERE len(changed) > 0
 """
 
+# The hosted table after a sync, without the open update times: the newest row
+# of each matched key takes the summary values (nulls included), other rows
+# stay, and unmatched people become new rows with no id.
+MERGED_TABLE_SQL = "WITH " + _PEOPLE_SQL + """,
+src AS (SELECT p.linkedin_identifier, nullif(p.profileUrl, '') AS profileUrl, nullif(p.firstName, '') AS firstName, nullif(p.lastName, '') AS lastName, nullif(p.fullName, '') AS fullName, nullif(p.degree, '') AS degree, nullif(p.linkedinJobTitle, '') AS linkedinJobTitle, nullif(p.companyName, '') AS companyName, nullif(p.companyID, '') AS companyID, nullif(p.timestamp, '') AS timestamp, nullif(p.lastCommentedAt, '') AS lastCommentedAt, p.commentUrl_list, p.comments_list, p.likescount_company, p.likescount_personal, p.commentcount_company, p.commentcount_personal FROM people p WHERE p.linkedin_identifier <> ''),
+idx AS (SELECT linkedin_identifier, max(id) AS id FROM lead_rows WHERE linkedin_identifier IS NOT NULL GROUP BY 1),
+u AS (SELECT i.id, s.* FROM src s JOIN idx i USING (linkedin_identifier))
+SELECT CASE WHEN u.id IS NULL THEN r.linkedin_identifier ELSE u.linkedin_identifier END AS linkedin_identifier,
+  CASE WHEN u.id IS NULL THEN r.profileUrl ELSE u.profileUrl END AS profileUrl,
+  CASE WHEN u.id IS NULL THEN r.firstName ELSE u.firstName END AS firstName,
+  CASE WHEN u.id IS NULL THEN r.lastName ELSE u.lastName END AS lastName,
+  CASE WHEN u.id IS NULL THEN r.fullName ELSE u.fullName END AS fullName,
+  CASE WHEN u.id IS NULL THEN r.degree ELSE u.degree END AS degree,
+  CASE WHEN u.id IS NULL THEN r.linkedinJobTitle ELSE u.linkedinJobTitle END AS linkedinJobTitle,
+  CASE WHEN u.id IS NULL THEN r.companyName ELSE u.companyName END AS companyName,
+  CASE WHEN u.id IS NULL THEN r.companyID ELSE u.companyID END AS companyID,
+  CASE WHEN u.id IS NULL THEN r.timestamp ELSE u.timestamp END AS timestamp,
+  CASE WHEN u.id IS NULL THEN r.lastCommentedAt ELSE u.lastCommentedAt END AS lastCommentedAt,
+  CASE WHEN u.id IS NULL THEN r.commentUrl_list ELSE u.commentUrl_list END AS commentUrl_list,
+  CASE WHEN u.id IS NULL THEN r.comments_list ELSE u.comments_list END AS comments_list,
+  CASE WHEN u.id IS NULL THEN r.likescount_company ELSE u.likescount_company END AS likescount_company,
+  CASE WHEN u.id IS NULL THEN r.likescount_personal ELSE u.likescount_personal END AS likescount_personal,
+  CASE WHEN u.id IS NULL THEN r.commentcount_company ELSE u.commentcount_company END AS commentcount_company,
+  CASE WHEN u.id IS NULL THEN r.commentcount_personal ELSE u.commentcount_personal END AS commentcount_personal,
+  r.id, r.tags, r.engagement_rate, r.weekly_counts
+FROM lead_rows r LEFT JOIN u ON u.id = r.id
+UNION ALL
+SELECT s.linkedin_identifier, s.profileUrl, s.firstName, s.lastName, s.fullName, s.degree, s.linkedinJobTitle, s.companyName, s.companyID, s.timestamp, s.lastCommentedAt, s.commentUrl_list, s.comments_list, s.likescount_company, s.likescount_personal, s.commentcount_company, s.commentcount_personal, NULL, NULL, NULL, NULL
+FROM src s WHERE s.linkedin_identifier NOT IN (SELECT linkedin_identifier FROM idx)
+"""
+
 HOSTED_COLUMNS = [*eng.summary_columns(), "id", "tags", "engagement_rate", "weekly_counts", "updated_on"]
 
 

@@ -89,3 +89,15 @@ def test_repeated_rows_and_deduplicated_copy(spark, sf_mid):
     assert copy.count() == table.distinct().count()
     assert copy.exceptAll(table.distinct()).count() == 0
     assert sum(g.copies - 1 for g in groups) == table.count() - copy.count()
+
+
+def test_sync_merged_table_matches_duckdb(spark, sf_mid):
+    from tests.conftest import assert_same_rows, duck_query
+    cols, rows = duck_query(sf_mid, sync.MERGED_TABLE_SQL)
+    assert_same_rows(sync.engagement_sync(spark, sf_mid).select(*cols), cols, rows)
+
+
+def test_sync_merged_table_matches_duckdb_on_odd_tables(spark, odd_dir):
+    from tests.conftest import assert_same_rows, duck_query
+    cols, rows = duck_query(odd_dir, sync.MERGED_TABLE_SQL)
+    assert_same_rows(sync.engagement_sync(spark, odd_dir).select(*cols), cols, rows)
