@@ -272,8 +272,9 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     1. build the summary once and checkpoint it, so every later step reads
        the same rows without recomputing the rollup;
-    2. clean it (top-level ``""`` to null, NaN and infinities to null) and
-       validate that nothing non-finite remains, failing before any write;
+    2. clean it (top-level ``""`` to null, NaN and infinities to null), keep
+       one row per key and validate that nothing non-finite remains, failing
+       before any write;
     3. export the uncleaned summary as CSV with a header, arrays as JSON text;
     4. write update payload batches, then create payload batches;
     5. write the merged table as a new snapshot folder and return it read back.
@@ -282,8 +283,8 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "engagement_sync")
     t = Tables(spark, base_dir)
     summary = eng.engagement_summary(t.engagements, t.leads, sources, key).checkpoint(eager=True)
-    # The summary already has one row per key; keeping the first row per key
-    # guards callers that pass other sources with repeated keys.
+    # The summary already has one row per key; keeping one deterministic row
+    # per key guards the upsert against sources with repeated keys.
     source = upsert.first_per_key(upsert.clean_source(summary, key), key, [key])
     sinks.fail_on_non_finite(source)
     sinks.export_csv(summary.orderBy(key), f"{out_dir}/export")
@@ -294,6 +295,6 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
     sinks.write_payloads(payloads, f"{out_dir}/payloads")
     merged = upsert.merge(target, source, key, protected)
     snapshot = sinks.write_snapshot(merged, f"{out_dir}/snapshots")
-    ordered = [c for c in eng.summary_columns(sources, key)] + [
-        c for c in target.columns if c not in eng.summary_columns(sources, key)]
+    summary_cols = eng.summary_columns(sources, key)
+    ordered = summary_cols + [c for c in target.columns if c not in summary_cols]
     return spark.read.parquet(snapshot).select(*ordered)
