@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadpulse.functions import profile_identifier, split_items
 from leadpulse.operators import engagement as eng
 from leadpulse.plans.feeds import post_items
+from leadpulse.session import ensure_checkpoint_dir
 from leadpulse.sources import Tables
 
 KEY = eng.KEY
@@ -68,9 +69,12 @@ def approx_top_commenters(spark: SparkSession, base_dir: str, share: float = 0.0
     well inside any heavy-hitter error bound), and the total is a scalar
     subquery over those counts, so no row ever passes through the driver.
     """
+    ensure_checkpoint_dir(spark)
     e = Tables(spark, base_dir).engagements
     per_row = e.select(profile_identifier("profileUrl").alias(KEY), F.size(split_items("comments")).alias("n"))
-    counts = per_row.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.sum("n").alias("c"))
+    # One row per person, materialised once so the total and the filter do not
+    # each scan the feed.
+    counts = per_row.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.sum("n").alias("c")).checkpoint(eager=True)
     total = counts.select(F.sum("c")).scalar()
     return counts.where((F.col("c") > 0) & (F.col("c") >= total * F.lit(share))).select(
         KEY, F.col("c").cast("double").alias("comments_approx"))
