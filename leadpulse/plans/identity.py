@@ -9,6 +9,7 @@ from leadpulse.functions import percent_decode, profile_identifier, split_urls
 from leadpulse.operators import engagement as eng
 from leadpulse.operators.graph import connected_components
 from leadpulse.plans.engagement import ENGAGEMENT_SUMMARY_SQL
+from leadpulse.session import ensure_checkpoint_dir
 from leadpulse.sources import Tables
 
 KEY = eng.KEY
@@ -83,8 +84,13 @@ def identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array(F.col("sender_profile_url")),
         F.coalesce(split_urls("recipient_profile_urls"), F.array().cast("array<string>")),
     )).alias("u"))
+    # Engaged people with their summary names, materialised once: their keys are
+    # the engagement identifiers (nodes) and their names feed the name links,
+    # so the feed is scanned a single time.
+    ensure_checkpoint_dir(spark)
+    people = eng.person_names(t.engagements).checkpoint(eager=True)
     idents = (
-        t.engagements.select(profile_identifier("profileUrl").alias("i"))
+        people.select(F.col(KEY).alias("i"))
         .unionByName(t.leads.select(percent_decode("linkedinProfileSlug").alias("i")))
         .unionByName(crm.select(F.col("ident").alias("i")))
         .unionByName(inbox_urls.select(profile_identifier("u").alias("i")))
@@ -96,7 +102,7 @@ def identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
     url_edges = crm.where(F.col("ident").isNotNull()).select(
         _crm(F.col("id")).alias("src"), _profile(F.col("ident")).alias("dst"))
-    people = eng.person_names(t.engagements).where(F.col("fullName").isNotNull())
+    people = people.where(F.col("fullName").isNotNull())
     named_crm = crm.where(F.col("name").isNotNull())
     shared = named_crm.select("name").distinct().join(
         people.select(F.col("fullName").alias("name")).distinct(), "name")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadpulse.functions import bad_path_column
+from leadpulse.session import ensure_checkpoint_dir
 
 
 def _to_text(df: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ def write_payloads(payloads: DataFrame, path: str, mode: str = "errorifexists")
     The batches are materialised once (checkpoint), so numbering them is not
     repeated for the second write; files are sorted by batch within each part.
     """
+    ensure_checkpoint_dir(payloads.sparkSession)
     done = payloads.checkpoint(eager=True)
     for op in ("update", "create"):
         (
