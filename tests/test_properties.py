@@ -71,3 +71,20 @@ def test_command_line_lists_the_jobs():
     jobs = available_jobs()
     for name in ("engagement_summary", "message_summary", "engagement_sync", "identity_resolution", "lead_report"):
         assert name in jobs
+
+
+# Item pieces with pipes, edge white space of several kinds (tab, no-break and
+# ideographic spaces), blanks and non-ASCII text.
+ITEM_PIECES = ["|", " | ", "a", "b c", "\t", " ", "　", "é", "", " ", "x y"]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.lists(st.sampled_from(ITEM_PIECES), max_size=10).map("".join)),
+                min_size=1, max_size=200))
+def test_list_splitting_and_like_counts_match_python(spark, texts):
+    from leadpulse.functions import pipe_like_count, split_items
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [(r[0], r[1]) for r in df.select(split_items("s"), pipe_like_count("s")).collect()]
+    want = [([p.strip() for p in (t or "").split("|") if p.strip()], 0 if t is None else t.count("|") + 1)
+            for t in texts]
+    assert got == want
