@@ -88,3 +88,34 @@ def test_list_splitting_and_like_counts_match_python(spark, texts):
     want = [([p.strip() for p in (t or "").split("|") if p.strip()], 0 if t is None else t.count("|") + 1)
             for t in texts]
     assert got == want
+
+
+FLOATS = st.one_of(st.none(), st.sampled_from([0.0, 1.5, -2.0, float("nan"), float("inf"), float("-inf")]))
+
+
+def _bad(v):
+    if v is None or v == v and abs(v) != float("inf"):
+        return None
+    return "nan" if v != v else ("inf" if v > 0 else "-inf")
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(FLOATS, st.one_of(st.none(), st.lists(FLOATS, max_size=5))), min_size=1, max_size=100))
+def test_json_safe_and_nan_paths_match_python(spark, rows):
+    from leadpulse.functions import bad_path_column, json_safe
+    data = [(i, r, w) for i, (r, w) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, rate double, weekly array<double>")
+    cleaned = {r.id: (r.rate, r.weekly) for r in json_safe(df).collect()}
+    paths = {r.id: r.p for r in df.select("id", bad_path_column(df).alias("p")).collect()}
+    for i, r, w in data:
+        clean = lambda v: None if _bad(v) else v
+        assert cleaned[i] == (clean(r), None if w is None else [clean(v) for v in w])
+        want = None
+        if _bad(r):
+            want = f"root.rate = {_bad(r)}"
+        else:
+            for j, v in enumerate(w or []):
+                if _bad(v):
+                    want = f"root.weekly[{j}] = {_bad(v)}"
+                    break
+        assert paths[i] == want
