@@ -23,8 +23,14 @@ def spread(df: DataFrame, max_tasks: int = 64) -> DataFrame:
     returned unchanged, so they never pay the extra exchange.  Filters and
     column pruning still reach the scan below the exchange.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max_tasks)
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min(df.sparkSession.sparkContext.defaultParallelism, max_tasks)
+        scan_tasks = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan as it is;
+        # spreading is only an optimisation.
+        return df
+    if scan_tasks >= target:
         return df
     return df.repartition(target)
 
