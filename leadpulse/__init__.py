@@ -14,6 +14,9 @@ Layout:
   statistics, CRM matching, upsert planning, top-k, graph components)
 * ``plans``      the named jobs, each taking ``(spark, base_dir)``
 * ``streaming``  Structured Streaming versions of the incremental jobs
+
+``python -m leadpulse --list`` shows the jobs; ``python -m leadpulse JOB
+BASE_DIR OUT_DIR`` runs one and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"
