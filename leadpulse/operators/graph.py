@@ -3,8 +3,10 @@
 Implements the alternating large-star / small-star algorithm of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which
 converges in O(log^2 n) rounds.  Each round is two aggregations and two
-joins over the edge list; the edge list is checkpointed every round so the
-lineage stays short and a lost executor only recomputes one round.  At
+joins over the edge list.  The edge list and the minima are checkpointed, so
+the lineage stays short, each step reads its input once, and the joins see two
+plain shuffles whose skewed partitions Spark can split when one node has a
+large share of all edges.  At
 convergence every component is a star around its least node, which becomes
 the component label.  Node ids may be any orderable type (structs included).
 """
@@ -34,15 +36,15 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the least node of u's closed neighbourhood."""
     both = _both_ways(e)
-    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint(eager=True)
     linked = both.where(F.col("v") > F.col("u")).join(m, "u").select("v", "m")
     return _normalize(linked, "v", "m")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
-    lower = _both_ways(e).where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    lower = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    m = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     linked = lower.join(m, "u").select("v", "m").unionByName(m.select(F.col("u").alias("v"), "m"))
     return _normalize(linked, "v", "m")
 
@@ -57,7 +59,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node; component is the least node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
@@ -66,12 +68,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     e = _normalize(edges, "src", "dst").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(e):
+        e = _small_star(_large_star(e).checkpoint(eager=True)).checkpoint(eager=True)
     labels = e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
