@@ -113,7 +113,7 @@ def _routes(tree: list, points: np.ndarray, home: np.ndarray, bits: int, shard:
         yield from _routes(branch, both, at_home, bits, 2 * shard + k)
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The links (a, b) as one link from each point to the least point it reaches."""
     points, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = ends[:len(a)], ends[len(a):]
@@ -147,7 +147,7 @@ def _links(points: np.ndarray, home: np.ndarray, bits: int) -> Iterator[tuple[np
             i, j = np.nonzero(_distance(some[:, None], them[None, :]) <= bits)
             apart = some[i] != them[j]
             if apart.any():
-                yield _forest(some[i[apart]], them[j[apart]])
+                yield spanning_forest(some[i[apart]], them[j[apart]])
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -170,7 +170,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         found = list(_links(shard.fingerprint.to_numpy().view(np.uint64), shard.home.to_numpy(), max_bits))
         empty = np.zeros(0, np.uint64)
         a, b = (np.concatenate([empty, *x]) for x in (zip(*found, strict=True) if found else ([], [])))
-        a, b = _forest(a, b)
+        a, b = spanning_forest(a, b)
         return pd.DataFrame({"src": a.view(np.int64), "dst": b.view(np.int64)})
 
     return (prints.mapInPandas(route, "shard long, fingerprint long, home boolean")
