@@ -225,3 +225,8 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     pieces = pack(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """:func:`pack` as the last stage of a corpus pipeline."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"))
