@@ -31,27 +31,28 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct hashes of a text's paragraphs; null and blank texts have none."""
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % PARAGRAPH_WORDS), F.lit(0))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(F.rtrim(run))))
+def _placed(digest: Column) -> list[Column]:
+    """A digest ``k`` with its check sum ``c`` and its cell in each of three rows of cells."""
+    return [digest.alias("k"), F.xxhash64(digest).alias("c"),
+            *[F.pmod(F.shiftright(digest, 16 * j), F.lit(CELLS)).cast("int").alias(f"at{j}") for j in range(3)]]
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether ``cell`` is one of the digest's three places."""
-    places = [F.pmod(F.shiftright(digest, 16 * j), F.lit(CELLS)) + j * CELLS for j in range(3)]
-    return (cell == places[0]) | (cell == places[1]) | (cell == places[2])
+def paragraph_digests(text: Column) -> Column:
+    """Distinct hashes of a text's paragraphs, with their cells; null and blank texts have none."""
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % PARAGRAPH_WORDS), F.lit(0))
+    return F.transform(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(F.rtrim(run)))),
+                       lambda d: F.struct(*_placed(d)))
 
 
 def table(digests: Column) -> Column:
     """The lookup table: count, combined digests and combined check sums for each cell."""
-    def fill(cell: Column) -> Column:
-        return F.aggregate(
-            F.filter(digests, lambda d: _in_cell(d, cell)),
-            F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("k"), F.lit(0).cast("long").alias("c")),
-            lambda s, d: F.struct((s.n + 1).alias("n"), s.k.bitwiseXOR(d).alias("k"),
-                                  s.c.bitwiseXOR(F.xxhash64(d)).alias("c")))
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * CELLS - 1)), fill)
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("k"), F.lit(0).cast("long").alias("c"))
+
+    def cells(j: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: F.aggregate(
+            F.filter(digests, lambda d: d[f"at{j}"] == cell), empty,
+            lambda s, d: F.struct((s.n + 1).alias("n"), s.k.bitwiseXOR(d.k).alias("k"), s.c.bitwiseXOR(d.c).alias("c"))))
+    return F.concat(*map(cells, range(3)))
 
 
 def differing(a: Column, b: Column) -> Column:
@@ -61,15 +62,18 @@ def differing(a: Column, b: Column) -> Column:
 
     def take_out(cells: Column, alone: Column) -> Column:
         return F.transform(cells, lambda cell, i: F.aggregate(
-            F.filter(alone, lambda d: _in_cell(d.k, i)), cell,
+            F.filter(alone, lambda d: (d.at0 == i) | (d.at1 == i - CELLS) | (d.at2 == i - 2 * CELLS)), cell,
             lambda s, d: F.struct((s.n - d.n).alias("n"), s.k.bitwiseXOR(d.k).alias("k"), s.c.bitwiseXOR(d.c).alias("c"))))
 
     def peel(state: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.filter(state.cells, lambda x: (F.abs(x.n) == 1) & (F.xxhash64(x.k) == x.c)))
-        return _once(alone, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            take_out(state.cells, found).alias("cells"), (state.found + F.size(found)).alias("found"))))
-
-    start = F.struct(left.cast(f"array<{CELL}>").alias("cells"), F.lit(0).alias("found"))
+        alone = F.filter(state.cells, lambda x: (F.abs(x.n) == 1) & (F.xxhash64(x.k) == x.c))
+        alone = F.transform(F.array_distinct(alone), lambda x: F.struct(x.n.alias("n"), *_placed(x.k)))
+        return F.when(state.over, state).otherwise(_once(alone, lambda found: F.when(
+            F.size(found) == 0, F.struct(state.cells.alias("cells"), state.found.alias("found"), F.lit(True).alias("over"))
+        ).otherwise(F.struct(take_out(state.cells, found).alias("cells"), (state.found + F.size(found)).alias("found"),
+                             F.lit(False).alias("over")))))
+
+    start = F.struct(left.cast(f"array<{CELL}>").alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
     return _once(done, lambda s: F.when(~F.exists(s.cells, lambda x: (x.n != 0) | (x.k != 0) | (x.c != 0)), s.found))
 
@@ -77,7 +81,7 @@ def differing(a: Column, b: Column) -> Column:
 def _differing_in_parts(a: Column, b: Column, parts: Column) -> Column:
     """As :func:`differing`, with the digests dealt out over ``parts`` tables by their upper bits."""
     def of(digests: Column, part: Column) -> Column:
-        return table(F.filter(digests, lambda d: F.pmod(F.shiftright(d, 48), parts) == part))
+        return _once(F.filter(digests, lambda d: F.pmod(F.shiftright(d.k, 48), parts) == part), table)
     found = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: differing(of(a, p), of(b, p)))
     return F.aggregate(found, F.lit(0), lambda s, n: s + n)  # null if any part failed
 
