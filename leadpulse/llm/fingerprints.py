@@ -68,12 +68,12 @@ def differing(a: Column, b: Column) -> Column:
     def peel(state: Column, _: Column) -> Column:
         alone = F.filter(state.cells, lambda x: (F.abs(x.n) == 1) & (F.xxhash64(x.k) == x.c))
         alone = F.transform(F.array_distinct(alone), lambda x: F.struct(x.n.alias("n"), *_placed(x.k)))
-        return F.when(state.over, state).otherwise(_once(alone, lambda found: F.when(
-            F.size(found) == 0, F.struct(state.cells.alias("cells"), state.found.alias("found"), F.lit(True).alias("over"))
+        return F.when(state.idle, state).otherwise(_once(alone, lambda found: F.when(
+            F.size(found) == 0, F.struct(state.cells.alias("cells"), state.found.alias("found"), F.lit(True).alias("idle"))
         ).otherwise(F.struct(take_out(state.cells, found).alias("cells"), (state.found + F.size(found)).alias("found"),
-                             F.lit(False).alias("over")))))
+                             F.lit(False).alias("idle")))))
 
-    start = F.struct(left.cast(f"array<{CELL}>").alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
+    start = F.struct(left.cast(f"array<{CELL}>").alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("idle"))
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel)
     return _once(done, lambda s: F.when(~F.exists(s.cells, lambda x: (x.n != 0) | (x.k != 0) | (x.c != 0)), s.found))
 

@@ -27,18 +27,22 @@ from leadpulse.session import ensure_checkpoint_dir
 LEAST_WORDS = 5  # shorter lines recur by chance and always stay
 LEADING_WORDS = 3
 SIMILARITY = 0.8
-VARIABLE_WORD = r"(?<!\S)[^\s\d]*+\d\S*+"
+VARIABLE_WORD = r"(?<! )[^ 0-9]*+[0-9][^ ]*+"  # words stand between single spaces
 FIELD = -1 << 16  # stands for a variable field in a template
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines of at least ``LEAST_WORDS`` words: ``doc_id``, ``line`` (its hash), ``leaf``, ``form``, ``words``."""
+    """All lines: ``doc_id``, ``line`` (its hash), ``text`` with variable words masked, ``form`` (hash of that)."""
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    fixed = F.when(F.col("text").rlike(r"\d"), F.regexp_replace("text", VARIABLE_WORD, "<*>")).otherwise(F.col("text"))
-    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), F.split(F.trim(fixed), r"\s+").alias("words"))
-    lines = lines.where(F.size("words") >= LEAST_WORDS)
-    return lines.select("doc_id", "line", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-                        F.xxhash64("words").alias("form"),
+    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", VARIABLE_WORD, "<*>")).otherwise(F.col("text"))
+    return lines.select("doc_id", F.xxhash64("text").alias("line"), masked.alias("text")).withColumn(
+        "form", F.xxhash64("text"))
+
+
+def _sorted_into_tree(lines: DataFrame) -> DataFrame:
+    """Lines of at least ``LEAST_WORDS`` words: ``doc_id``, ``leaf``, ``form``, ``words`` (their hashes)."""
+    words = lines.select("doc_id", "form", F.split("text", " ").alias("words")).where(F.size("words") >= LEAST_WORDS)
+    return words.select("doc_id", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"), "form",
                         F.transform("words", lambda w: F.shiftright(F.hash(w), 16).cast("smallint")).alias("words"))
 
 
@@ -90,7 +94,7 @@ def _templates(forms: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop: ``doc_id`` and ``lines``, the hashes of its lines whose template an earlier document has."""
     ensure_checkpoint_dir(docs.sparkSession)
-    forms = _lines(docs).groupBy("leaf", "form", "words").agg(
+    forms = _sorted_into_tree(_lines(docs)).groupBy("leaf", "form", "words").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
     nearby = _templates(forms).checkpoint()
     begun = forms.join(nearby.select(F.col("template").alias("form")).distinct(), "form", "left_semi")
