@@ -27,7 +27,7 @@ from leadpulse.session import ensure_checkpoint_dir
 LEAST_WORDS = 5  # shorter lines recur by chance and always stay
 LEADING_WORDS = 3
 SIMILARITY = 0.8
-VARIABLE_WORD = r"(?<! )[^ 0-9]*+[0-9][^ ]*+"  # words stand between single spaces
+VARIABLE_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"  # words stand between single spaces
 FIELD = -1 << 16  # stands for a variable field in a template
 
 

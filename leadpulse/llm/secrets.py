@@ -35,7 +35,7 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 KINDS = [*PATTERNS, "tagged"]
-NAMES = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
+NAMES = re.compile(r"passw|secret|token|key|credential|auth|bearer|pwd", re.IGNORECASE | re.ASCII)
 
 TRAINING_DOCUMENTS = 500
 WINDOWS, WINDOW = 4000, 12
@@ -62,7 +62,7 @@ def _shape(word: str) -> list[str]:
 
 def _hint(word: str) -> str:
     """What a word says about its neighbours."""
-    if NAMES.search(word) or re.search(r"key|credential|auth|bearer|pwd", word, re.IGNORECASE):
+    if NAMES.search(word):
         return "name"
     return "equals" if word in ("=", ":", "=>", ":=") else "plain" if word.isalpha() else "other"
 
@@ -92,18 +92,27 @@ class SecretTagger:
     known: dict[str, tuple] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        gain = self.moves.max() - self.moves.min()
         texts = [self.weights[_number(f"code {k}")] for k in range(4)]
         near = [self.weights[_number(f"{side} {h}")] for side in ("after", "before")
                 for h in ("name", "equals", "plain", "other")]
-        lead = [max(float((x[1:] - x[0]).max()) for x in part) for part in (texts, near[:4], near[4:])]
+        lead = [max(0.0, *(float((x[1:] - x[0]).max()) for x in part)) for part in (texts, near[:4], near[4:])]
+        # The most that a tag other than OUTSIDE can gain from the tags on both sides.
+        m = self.moves
+        self.most_moves = float((m[:, 1:, None] + m[None, 1:, :] - m[:, :1, None] - m[None, :1, :]).max())
         # The most that anything but the word itself can speak for a secret.
-        self.most = sum(max(0.0, x) for x in lead) + 2 * float(gain)
+        self.most = sum(lead) + self.most_moves
+        self.plain = {hint: self._scores(*_features(word)) for hint, word in (("plain", "word"), ("other", "word,"))}
 
-    def _scores(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-        own, after, before = (self.weights[i].sum(axis=0) for i in _features(word))
+    def _scores(self, *features: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+        own, after, before = (self.weights[i].sum(axis=0) for i in features)
         return own, after, before, bool((own[1:] - own[0]).max() + self.most > 0)
 
+    def _word(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+        core = word.strip(EDGES)
+        if core.isalpha() and core[1:].islower() and not NAMES.search(word):
+            return self.plain["plain" if word.isalpha() else "other"]
+        return self._scores(*_features(word))
+
     def tag(self, text: str) -> list[tuple[int, int]]:
         """(start, end) of each secret, without the punctuation around it."""
         words = text.split()
@@ -111,7 +120,7 @@ class SecretTagger:
         if len(known) > CACHED_WORDS:
             known.clear()
         for w in set(words).difference(known):
-            known[w] = self._scores(w)
+            known[w] = self._word(w)
         maybe = [i for i, w in enumerate(words) if known[w][3]]
         if not maybe:
             return []
@@ -125,6 +134,8 @@ class SecretTagger:
                     scores[k] += known[words[i - 1]][1]
                 if i + 1 < len(words):
                     scores[k] += known[words[i + 1]][2]
+            if (scores[:, 1:].max(axis=1) - scores[:, 0]).max() + self.most_moves <= 0:
+                continue  # no word can gain by being part of a secret
             tags = self._viterbi(scores)
             found += [(first + k, t) for k, t in enumerate(tags) if t != OUTSIDE]
         if not found:

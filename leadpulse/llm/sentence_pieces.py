@@ -8,8 +8,8 @@ left to right keeps, for each position, the last piece of the encoding that ends
 there: of all pieces ending at a position exactly one continues the encoding that
 ends where it begins, namely the one that merging would leave beside it.
 
-Pieces hold the space mark only at their front, so a text's encoding is that of its
-segments, each a run of marks with what follows.
+Pieces hold the space mark only at their front and no line break, so a text's encoding is
+that of its segments: line breaks, and runs of marks with what follows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from leadpulse.llm.tables import read, slices, tokenizer_file
 
 SPACE = "▁"
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 CACHED_SEGMENTS = 700_000
 LONGEST_INDEXED = 2_000_000  # characters of new segments in one suffix index
 
@@ -42,8 +42,8 @@ class PieceCodec:
         self.byte_id = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         normal = [i for i in ids if i not in special and not model.is_byte(i)]
         self.piece = {i: model.id_to_piece(i) for i in normal}
-        if any(SPACE in p.lstrip(SPACE) for p in self.piece.values()):
-            raise ValueError("pieces that continue past a space are not supported")
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.piece.values()):
+            raise ValueError("pieces that continue past a space or line break are not supported")
         self.score = {self.piece[i]: model.get_score(i) for i in normal}
         self.prefix = SPACE if model.encode("a", out_type=str)[0].startswith(SPACE) else ""
         self.bytes = {i: p.replace(SPACE, " ").encode() for i, p in self.piece.items()}
