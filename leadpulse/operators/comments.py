@@ -16,22 +16,18 @@ def comments_by_post(people: DataFrame, key: str = KEY, urls: str = "commentUrl_
 
     URL items without a URN are dropped before pairing by position, so later
     texts shift onto earlier posts, and both lists are cut to the shorter
-    length; a URN paired twice keeps its last text.  Pairs are exploded and
-    reduced with a group-by on (person, URN), which stays linear in list
-    length and spreads a heavy commenter's pairs over many tasks.  People with
-    no pair get an empty map.  ``people`` is read once.
+    length; a URN paired twice keeps its last text.  Only the pairs are exploded,
+    so the cost is linear in list length, and a group-by on (person, URN) spreads
+    a heavy commenter's pairs over many tasks.  People with no pair get an empty
+    map.  ``people`` is read once.
     """
     urns = F.filter(F.transform(urls, post_urn), lambda u: u.isNotNull())
-    # posexplode_outer keeps people without any URN (one row with a null URN),
-    # so every person survives to the final aggregate without a second pass.
-    exploded = people.select(key, texts, F.posexplode_outer(urns).alias("i", "urn"))
-    paired = F.col("urn").isNotNull() & (F.col("i") < F.size(texts))
-    pairs = exploded.select(
-        key,
-        F.when(paired, F.col("urn")).alias("urn"),
-        F.when(paired, F.col("i")).alias("i"),
-        F.when(paired, F.element_at(texts, F.col("i") + 1)).alias("text"),
-    )
+    n = F.least(F.size(urns), F.size(texts))
+    zipped = F.when(n > 0, F.slice(F.zip_with(
+        urns, texts, lambda u, t: F.struct(u.alias("urn"), t.alias("text"))), 1, n))
+    # posexplode_outer keeps people without a pair as one row of nulls.
+    pairs = people.select(key, F.posexplode_outer(zipped).alias("i", "pair")).select(
+        key, "pair.urn", "i", "pair.text")
     last = pairs.groupBy(key, "urn").agg(F.max_by("text", "i").alias("text"))
     entries = F.collect_list(F.when(F.col("urn").isNotNull(), F.struct("urn", "text")))
     return last.groupBy(key).agg(F.map_from_entries(entries).alias("comments_by_post"))

@@ -35,6 +35,7 @@ from leadpulse.functions import (
     source_rank,
     split_items,
 )
+from leadpulse.sources import schemas
 
 KEY = "linkedin_identifier"
 DEFAULT_SOURCES = ("company", "personal")
@@ -68,14 +69,14 @@ def summary_columns(sources: Sequence[str] = DEFAULT_SOURCES, key: str = KEY) ->
 def union_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """Feeds landed separately, tagged with their source name and unioned by column name.
 
-    Columns missing from a feed read as null; the dict order is the source
-    order used for first-non-null values and list order.
+    Columns missing from a feed, or from every feed, read as null; the dict order is
+    the source order used for first-non-null values and list order.
     """
     tagged = [df.withColumn("source", F.lit(name)) for name, df in feeds.items()]
     out = tagged[0]
     for df in tagged[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    return out.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schemas.ENGAGEMENTS if f.name not in out.columns})
 
 
 def with_identifier(engagements: DataFrame, key: str = KEY) -> DataFrame:

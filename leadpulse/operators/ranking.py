@@ -19,9 +19,11 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                            col: str = "position") -> DataFrame:
+                            col: str = "position", kind: str = "int") -> DataFrame:
     """``df`` with ``col`` = 1..n within each group following ``order`` (which must be total).
 
+    ``kind`` is the type of ``col``; take ``bigint`` where a group may pass two billion rows.
+
     Equivalent to ``row_number()`` over ``partitionBy(group).orderBy(order)``,
     but a group holding a third of all rows is not sorted in one task: a
     global sort range-partitions the rows (splitting large groups over many
@@ -54,7 +56,7 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence
         cond = cond & numbered[g].eqNullSafe(s[f"__g_{g}"])
     joined = numbered.join(s, cond)
     return joined.withColumn(
-        col, (F.col("__offset") + F.col("__local") - F.col("__first") + 1).cast("int")
+        col, (F.col("__offset") + F.col("__local") - F.col("__first") + 1).cast(kind)
     ).drop("__mid", "__part", "__local", "__offset", "__first", "__p", *[f"__g_{g}" for g in group])
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadpulse.functions import finite_guard, json_safe
+from leadpulse.operators.ranking import positions_within_groups
 
 KEY = "linkedin_identifier"
 PROTECTED = ("tags",)
@@ -26,7 +27,7 @@ BATCH_SIZE = 200
 def require_key(df: DataFrame, key: str = KEY) -> None:
     """Fail while building the plan when the source lacks the key column."""
     if key not in df.columns:
-        raise ValueError(f"source is missing required key column '{key}'")
+        raise ValueError(f"cannot match rows without '{key}'; the source has {', '.join(df.columns)}")
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
@@ -68,10 +69,16 @@ def key_index(target: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def plan_upsert(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
-    """Source rows with ``op`` ('update' with the target ``id``, or 'create' with null id)."""
-    idx = key_index(target, key).select(key, "id")
-    planned = source.join(idx, key, "left")
-    return planned.withColumn("op", F.when(F.col("id").isNotNull(), F.lit("update")).otherwise(F.lit("create")))
+    """Source rows with ``op`` and the target ``id``.
+
+    ``update``: the key has a row with an id.  ``create``: no row has the key.
+    ``pending``: an earlier sync created the row and the hosting service has not given
+    it an id yet; nothing is sent, and the person is updated by the first sync that
+    finds the id.
+    """
+    held = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("id").alias("id"), F.lit(True).alias("__held"))
+    op = F.when(F.col("id").isNotNull(), "update").when(F.col("__held"), "pending").otherwise("create")
+    return source.join(held, key, "left").withColumn("op", op).drop("__held")
 
 
 def merge(target: DataFrame, source: DataFrame, key: str = KEY, protected: Sequence[str] = PROTECTED,
@@ -124,54 +131,25 @@ def merge(target: DataFrame, source: DataFrame, key: str = KEY, protected: Seque
     return updated.unionByName(unkeyed).unionByName(created)
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = 100_000) -> int:
-    """Hash buckets for :func:`assign_batches`: enough to keep each window small.
-
-    Each bucket may end in one partly filled batch, so fewer buckets waste
-    fewer requests; 100k rows per bucket keeps every window partition cheap
-    while leaving at most one short batch per 500 full ones.
-    """
-    return max(1, min(4096, -(-n_rows // rows_per_bucket)))
-
-
-def assign_batches(planned: DataFrame, key: str = KEY, batch_size: int = BATCH_SIZE,
-                   buckets: int = 1) -> DataFrame:
+def assign_batches(planned: DataFrame, key: str = KEY, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Give every planned row an (op, batch) with at most ``batch_size`` rows per batch.
 
-    Rows are hashed into ``buckets`` per op and numbered within their bucket,
-    so no window ever sees more than one bucket; bucket chunk counts (a table
-    of at most ``buckets`` rows per op) are then turned into offsets so batch
-    numbers run 0, 1, ... within each op without gaps.
+    Rows are numbered by key within their op over range partitions, so no task sees
+    all of them and only an op's last batch can be short.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("__bucket")
-    rows = planned.withColumn("__bucket", bucket)
-    # Chunks per bucket follow from the bucket's row count, so the numbering
-    # window below runs once.
-    chunks = rows.groupBy("op", "__bucket").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(batch_size)).cast("long").alias("__n"))
-    w = Window.partitionBy("op", "__bucket").orderBy(key)
-    rows = rows.withColumn("__chunk", F.floor((F.row_number().over(w) - 1) / F.lit(batch_size)).cast("int"))
-    offsets = chunks.select(
-        "op", "__bucket",
-        F.coalesce(F.sum("__n").over(
-            Window.partitionBy("op").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("__offset"),
-    )
-    return (
-        rows.join(F.broadcast(offsets), ["op", "__bucket"])
-        .withColumn("batch", (F.col("__offset") + F.col("__chunk")).cast("int"))
-        .drop("__bucket", "__chunk", "__offset")
-    )
+    rows = positions_within_groups(planned, ["op"], [F.col(key)], "__position", "bigint")
+    return rows.withColumn("batch", F.floor((F.col("__position") - 1) / F.lit(batch_size)).cast("int")).drop("__position")
 
 
 def payload_batches(planned: DataFrame, columns: Sequence[str], key: str = KEY,
-                    batch_size: int = BATCH_SIZE, buckets: int = 1) -> DataFrame:
+                    batch_size: int = BATCH_SIZE) -> DataFrame:
     """One row per (op, batch): ``{"items": [...]}`` JSON with every column, nulls kept.
 
-    Update items also carry ``id``.  The payload text embeds a guard that fails
-    the job if any non-finite number is still present.
+    Update items also carry ``id``; rows whose hosted row has no id yet are left out.
+    The payload text embeds a guard that fails the job if any non-finite number is
+    still present.
     """
-    batched = assign_batches(planned, key, batch_size, buckets)
+    batched = assign_batches(planned.where(F.col("op") != F.lit("pending")), key, batch_size)
     item_cols = [F.col(f"`{c}`") for c in columns]
     fields = F.when(
         F.col("op") == F.lit("update"),

@@ -39,7 +39,7 @@ def approx_distinct_engagers(spark: SparkSession, base_dir: str, lg_k: int = 14)
     mergeable, e.g. to roll days up into weeks without rescanning rows.
     """
     items = post_items(Tables(spark, base_dir).engagements)
-    likers = F.when(F.col("kind") == "like", F.col(KEY))
+    likers = F.when(F.col("kind") == "like", F.concat(F.lit("="), F.col(KEY)))  # sketches skip empty strings
     # Every post of the engagement report gets a row; a post nobody liked estimates 0.
     sketches = items.groupBy("post_urn").agg(F.hll_sketch_agg(likers, lg_k).alias("sketch"))
     return sketches.select("post_urn", F.hll_sketch_estimate("sketch").cast("double").alias("likers_approx"))

@@ -81,3 +81,14 @@ def engagement_summary(spark: SparkSession, base_dir: str,
     """
     t = Tables(spark, base_dir)
     return eng.engagement_summary(t.engagements, t.leads, sources)
+
+
+def separate_feed_summary(spark: SparkSession, feeds: dict[str, str], leads: DataFrame,
+                          sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
+    """The engagement summary over feeds landed as tables of their own.
+
+    ``feeds`` maps each feed's name to its Parquet folder.  Feeds need not have the same
+    columns; a column that a feed, or every feed, lacks reads as null.
+    """
+    tables = {name: spark.read.parquet(path) for name, path in feeds.items()}
+    return eng.engagement_summary(eng.union_feeds(tables), leads, sources)

@@ -26,7 +26,7 @@ from leadpulse.operators import engagement as eng
 from leadpulse.operators.comments import comments_by_post
 from leadpulse.operators import messages as msg
 from leadpulse.operators.ranking import positions_within_groups, top_k_per_group
-from leadpulse.session import new_work_dir
+from leadpulse.session import ensure_checkpoint_dir, new_work_dir
 from leadpulse.sources import Tables, landed, schemas
 
 KEY = eng.KEY
@@ -417,7 +417,9 @@ def person_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col("seq").alias("ref"))
         .distinct()
     )
-    people = engaged.select(KEY).distinct()
+    # Checkpointed, so that the join can split the inbox owner, who is on nearly every message.
+    ensure_checkpoint_dir(spark)
+    people = engaged.select(KEY).distinct().checkpoint()
     messages = (
         msg.involvements(t.inbox_messages, KEY).join(people, KEY, "left_semi")
         .select(KEY, F.lit("message").alias("kind"), inbox_timestamp("date").alias("at"), F.col("seq").alias("ref"))

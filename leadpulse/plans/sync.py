@@ -249,16 +249,22 @@ def work_list(spark: SparkSession, base_dir: str, sources: Sequence[str] = eng.D
     )
 
 
-def upsert_payloads(spark: SparkSession, base_dir: str, batch_size: int = upsert.BATCH_SIZE) -> DataFrame:
-    """The sync's update and create requests as JSON batches of at most ``batch_size`` rows."""
+def upsert_payloads(spark: SparkSession, base_dir: str, batch_size: int = upsert.BATCH_SIZE,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the sync's requests as JSON batches of at most ``batch_size`` rows, updates first.
+
+    The batches go to ``out_dir`` (a fresh folder under the shared checkpoint folder by
+    default) and are returned.
+    """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, base_dir)
     source = upsert.clean_source(eng.engagement_summary(t.engagements, t.leads))
-    # Batch numbering reads the planned rows twice (numbering and bucket
-    # offsets), so they are materialised once.
-    planned = upsert.plan_upsert(source, t.lead_rows, KEY).checkpoint(eager=True)
+    planned = upsert.plan_upsert(source, t.lead_rows, KEY)
     columns = [c for c in source.columns if c not in upsert.PROTECTED]
-    return upsert.payload_batches(planned, columns, KEY, batch_size, upsert.bucket_count(planned.count()))
+    # Checkpointed, so that what is written and what is returned are the same batches.
+    batches = upsert.payload_batches(planned, columns, KEY, batch_size).checkpoint(eager=True)
+    sinks.write_payloads(batches, out_dir or new_work_dir(spark, "payloads"))
+    return batches
 
 
 def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -272,9 +278,8 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     1. build the summary once and checkpoint it, so every later step reads
        the same rows without recomputing the rollup;
-    2. clean it (top-level ``""`` to null, NaN and infinities to null), keep
-       one row per key and validate that nothing non-finite remains, failing
-       before any write;
+    2. clean it (top-level ``""`` to null, NaN and infinities to null) and
+       validate that nothing non-finite remains, failing before any write;
     3. export the uncleaned summary as CSV with a header, arrays as JSON text;
     4. write update payload batches, then create payload batches;
     5. write the merged table as a new snapshot folder and return it read back.
@@ -283,15 +288,13 @@ def engagement_sync(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "engagement_sync")
     t = Tables(spark, base_dir)
     summary = eng.engagement_summary(t.engagements, t.leads, sources, key).checkpoint(eager=True)
-    # The summary already has one row per key; keeping one deterministic row
-    # per key guards the upsert against sources with repeated keys.
-    source = upsert.first_per_key(upsert.clean_source(summary, key), key, [key])
+    source = upsert.clean_source(summary, key)  # the summary has one row per key
     sinks.fail_on_non_finite(source)
     sinks.export_csv(summary.orderBy(key), f"{out_dir}/export")
     target = t.lead_rows
-    planned = upsert.plan_upsert(source, target, key).checkpoint(eager=True)
+    planned = upsert.plan_upsert(source, target, key)
     columns = [c for c in source.columns if c not in set(protected)]
-    payloads = upsert.payload_batches(planned, columns, key, batch_size, upsert.bucket_count(planned.count()))
+    payloads = upsert.payload_batches(planned, columns, key, batch_size)
     sinks.write_payloads(payloads, f"{out_dir}/payloads")
     merged = upsert.merge(target, source, key, protected)
     snapshot = sinks.write_snapshot(merged, f"{out_dir}/snapshots")

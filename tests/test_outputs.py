@@ -10,8 +10,12 @@ import re
 
 from pyspark.sql import functions as F
 
+from leadpulse.operators import engagement as eng
+from leadpulse.operators import upsert
 from leadpulse.plans import engagement, feeds, sync
 from leadpulse.session import new_work_dir
+from leadpulse.sources import Tables
+from tests.conftest import normalized
 
 URN = re.compile(r"urn:li:(?:ugcPost|activity):\d+")
 
@@ -101,3 +105,23 @@ def test_sync_merged_table_matches_duckdb_on_odd_tables(spark, odd_dir):
     from tests.conftest import assert_same_rows, duck_query
     cols, rows = duck_query(odd_dir, sync.MERGED_TABLE_SQL)
     assert_same_rows(sync.engagement_sync(spark, odd_dir).select(*cols), cols, rows)
+
+
+def test_payload_batches_are_written(spark, sf_small, tmp_path):
+    out = str(tmp_path / "payloads")
+    batches = sync.upsert_payloads(spark, sf_small, out_dir=out)
+    written = spark.read.json([f"{out}/update", f"{out}/create"])
+    key = ["op", "batch", "n_rows", "items"]
+    assert normalized(written.select(key).collect()) == normalized(batches.select(key).collect())
+    # Creates are written after all updates.
+    newest = {op: max(os.path.getmtime(f) for f in glob.glob(f"{out}/{op}/*.json")) for op in ("update", "create")}
+    assert newest["update"] <= min(os.path.getmtime(f) for f in glob.glob(f"{out}/create/*.json"))
+
+
+def test_people_created_by_one_sync_are_not_created_by_the_next(spark, sf_small):
+    t = Tables(spark, sf_small)
+    source = upsert.clean_source(eng.engagement_summary(t.engagements, t.leads))
+    after = upsert.merge(t.lead_rows, source).checkpoint()
+    ops = {r.op: r["count"] for r in upsert.plan_upsert(source, after).groupBy("op").count().collect()}
+    first = {r.op: r["count"] for r in upsert.plan_upsert(source, t.lead_rows).groupBy("op").count().collect()}
+    assert "create" not in ops and ops["pending"] == first["create"]

@@ -54,7 +54,7 @@ def test_missing_key_column_fails(spark):
 def test_batches_cap_size_and_cover_every_row(spark):
     rows = [(f"k{i:04d}", "update", i) for i in range(401)]
     planned = spark.createDataFrame(rows, "linkedin_identifier string, op string, id bigint")
-    batches = upsert.payload_batches(planned, ["linkedin_identifier"], buckets=1).collect()
+    batches = upsert.payload_batches(planned, ["linkedin_identifier"]).collect()
     assert sorted((b.op, b.batch, b.n_rows) for b in batches) == [
         ("update", 0, 200), ("update", 1, 200), ("update", 2, 1)]
     seen = []
@@ -69,7 +69,7 @@ def test_batches_cap_size_and_cover_every_row(spark):
 def test_batches_with_many_buckets_stay_contiguous(spark):
     rows = [(f"k{i:04d}", "create" if i % 3 else "update", None) for i in range(1000)]
     planned = spark.createDataFrame(rows, "linkedin_identifier string, op string, id bigint")
-    batches = upsert.payload_batches(planned, ["linkedin_identifier"], batch_size=50, buckets=7).collect()
+    batches = upsert.payload_batches(planned, ["linkedin_identifier"], batch_size=50).collect()
     for op in ("update", "create"):
         nums = sorted(b.batch for b in batches if b.op == op)
         assert nums == list(range(len(nums)))
