@@ -35,6 +35,8 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 KINDS = [*PATTERNS, "tagged"]
+# Every match holds one of these in lower case; the empty text is in all texts.
+MARKS = {"assign": ("passw", "secret", "token", "api"), "access": ("akia",), "hex": ("",)}
 NAMES = re.compile(r"passw|secret|token|key|credential|auth|bearer|pwd", re.IGNORECASE | re.ASCII)
 
 TRAINING_DOCUMENTS = 500
@@ -245,9 +247,9 @@ def train_on(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SecretTagg
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of what the fixed patterns match, in order."""
-    spans = []
+    spans, lower = [], text.lower()
     for kind, (pattern, group, least) in PATTERNS.items():
-        if kind == "access" and "AKIA" not in text:
+        if not any(part in lower for part in MARKS[kind]):
             continue
         spans += [(*m.span(), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
