@@ -5,6 +5,9 @@ without a reason) train a multinomial logistic regression with Spark ML, so
 training and scoring are distributed like any other job.  Features are the
 row's connection degree, its like and comment counters (log-scaled), whether
 it has a company and a title, and hashed words of its job title.
+
+Every decision weighs the same in training however few rows have it, since most
+past rows are disqualified and a model of the plain counts would only ever say so.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from leadpulse.operators import engagement as eng
 
 DECISIONS = ("outreach", "nurture cold", "disqualified")
+TITLE_SLOTS = 1 << 14  # hashed words of job titles; few enough titles share a slot
 
 
 def decision_class(tags) -> F.Column:
@@ -46,27 +50,44 @@ def features(rows: DataFrame, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> D
     })
 
 
+def balanced(tagged: DataFrame) -> DataFrame:
+    """``tagged`` with a ``weight`` for each row, whose sum is the same for every ``label``."""
+    counts = {r.label: r["count"] for r in tagged.groupBy("label").count().collect()}  # one row a decision
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    return tagged.withColumn("weight", weight)
+
+
 def train(tagged: DataFrame, sources: Sequence[str] = eng.DEFAULT_SOURCES, seed: int = 7) -> PipelineModel:
     """Fit the decision model on rows carrying a ``label`` decision column."""
     stages = [
         StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc"),
         StringIndexer(inputCol="f_degree", outputCol="f_degree_i", handleInvalid="keep"),
         OneHotEncoder(inputCols=["f_degree_i"], outputCols=["f_degree_v"], handleInvalid="keep"),
-        HashingTF(inputCol="f_title_words", outputCol="f_title_v", numFeatures=256),
+        HashingTF(inputCol="f_title_words", outputCol="f_title_v", numFeatures=TITLE_SLOTS),
         VectorAssembler(inputCols=["f_degree_v", "f_likes", "f_comments", "f_has_company", "f_has_title",
                                    "f_title_v"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", regParam=0.01,
-                           maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", family="multinomial",
+                           regParam=0.01, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(features(tagged, sources))
+    return Pipeline(stages=stages).fit(features(balanced(tagged), sources))
+
+
+def likelihood_column(decision: str) -> str:
+    return f"p_{decision.replace(' ', '_')}"
 
 
 def suggest(model: PipelineModel, people: DataFrame, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
-    """``suggestion`` and its ``confidence`` for each row of ``people``."""
+    """``suggestion``, its ``confidence`` and the likelihood of each decision for each row of ``people``.
+
+    The likelihoods are those of decisions that are equally common to begin with.
+    """
     labels = model.stages[0].labels
-    scored = model.transform(features(people, sources))
+    scored = model.transform(features(people, sources)).withColumn("likelihoods", vector_to_array(F.col("probability")))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.withColumns({
         "suggestion": names[F.col("prediction").cast("int")],
-        "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        "confidence": F.array_max("likelihoods"),
+        **{likelihood_column(d): F.col("likelihoods")[labels.index(d)] if d in labels else F.lit(0.0) for d in DECISIONS},
     })

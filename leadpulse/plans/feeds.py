@@ -251,18 +251,22 @@ def lead_duplicate_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouped.where(F.col("n_rows") >= 2)
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """A 64-bit hash of a whole row, in which a null counts as a value of its own."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+
+
 def repeated_engagement_rows(spark: SparkSession, base_dir: str, dedup_dir: str | None = None) -> DataFrame:
     """Scraped rows that arrived more than once, identical in every column.
 
     Also writes a deduplicated copy of the table (one row per group) to
-    ``dedup_dir``.
+    ``dedup_dir``.  Only that copy shuffles whole rows; copies are counted by
+    ``seq`` and a hash of the row.
     """
-    t = Tables(spark, base_dir)
-    columns = t.engagements.columns
-    grouped = t.engagements.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    grouped.select(*columns).write.mode("errorifexists").parquet(
-        dedup_dir or new_work_dir(spark, "engagements-dedup"))
-    return grouped.where(F.col("copies") >= 2).select("seq", "copies")
+    rows = Tables(spark, base_dir).engagements
+    rows.distinct().write.mode("errorifexists").parquet(dedup_dir or new_work_dir(spark, "engagements-dedup"))
+    copies = rows.groupBy("seq", _row_digest(rows).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") >= 2).select("seq", "copies")
 
 
 def _daily(rows: DataFrame) -> DataFrame:
@@ -354,22 +358,25 @@ def lead_engagement_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scraper run: row counts and the main defects of its scraped rows.
 
-    Rows are first grouped by every column (one shuffle, partially
-    aggregated), which yields both the repeat count and a compact table the
-    per-run defect counts are summed from.
+    Copies of a row share its ``seq`` and hash, so rows are reduced to a few
+    numbers before the first shuffle.
     """
     e = Tables(spark, base_dir).engagements
-    g = e.groupBy(*e.columns).agg(F.count(F.lit(1)).alias("c"))
     blanks = F.size(F.filter(raw_items("postsUrl"), lambda p: strip_ws(p) == F.lit("")))
-    c = F.col("c")
-    return g.groupBy("run_id").agg(
+    defects = {
+        "null_profile": F.col("profileUrl").isNull().cast("long"),
+        "null_name": F.col("fullName").isNull().cast("long"),
+        "bad_timestamp": (~is_iso_utc("timestamp")).cast("long"),
+        "blank_items": F.when(F.col("postsUrl").isNotNull(), blanks).otherwise(0).cast("long"),
+    }
+    rows = e.select("run_id", "source", "seq", _row_digest(e).alias("row"), *[v.alias(k) for k, v in defects.items()])
+    distinct = rows.groupBy("run_id", "seq", "row").agg(
+        F.first("source").alias("source"), F.count(F.lit(1)).alias("copies"), *[F.sum(k).alias(k) for k in defects])
+    return distinct.groupBy("run_id").agg(
         F.first("source").alias("source"),
-        F.sum(c).alias("n_rows"),
-        (F.sum(c) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col("profileUrl").isNull(), c)), F.lit(0)).alias("null_profile"),
-        F.coalesce(F.sum(F.when(F.col("fullName").isNull(), c)), F.lit(0)).alias("null_name"),
-        F.coalesce(F.sum(F.when(~is_iso_utc("timestamp"), c)), F.lit(0)).alias("bad_timestamp"),
-        F.coalesce(F.sum(F.when(F.col("postsUrl").isNotNull(), c * blanks)), F.lit(0)).cast("long").alias("blank_items"),
+        F.sum("copies").alias("n_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in defects],
     )
 
 

@@ -20,7 +20,7 @@ def tagged_rows(lead_rows: DataFrame) -> DataFrame:
 
 
 def triage_model(spark: SparkSession, base_dir: str, sources: Sequence[str] = eng.DEFAULT_SOURCES) -> DataFrame:
-    """Per untagged engaged person: the suggested decision and the model's confidence.
+    """Per untagged engaged person: the suggested decision, its likelihood and that of each decision.
 
     A person is untagged when the hosted row a sync would update (greatest id
     for their key) has no tags, or when no hosted row holds their key.
@@ -30,4 +30,5 @@ def triage_model(spark: SparkSession, base_dir: str, sources: Sequence[str] = en
     decisions = t.lead_rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max_by("tags", "id").alias("decision"))
     people = eng.engagement_summary(t.engagements, t.leads, sources).join(decisions, KEY, "left").where(
         F.col("decision").isNull())
-    return tri.suggest(model, people, sources).select(KEY, "suggestion", "confidence")
+    return tri.suggest(model, people, sources).select(
+        KEY, "suggestion", "confidence", *map(tri.likelihood_column, tri.DECISIONS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from leadpulse.operators import engagement as eng
 from leadpulse.operators import triage as tri
 from leadpulse.plans import approx, feeds, sync
 from leadpulse.plans.triage import tagged_rows, triage_model
@@ -43,14 +44,37 @@ def test_heavy_commenters_threshold(spark, sf_mid):
             assert k not in got
 
 
-def test_triage_held_out_accuracy_at_least_majority(spark, sf_mid):
+def _made_up_decisions(spark, first: int, n: int):
+    """Rows made up for the test: the title tells the decision, one row in ten aside, and most are disqualified."""
+    titles = {"disqualified": "student assistant", "outreach": "head of sales", "nurture cold": "marketing advisor"}
+    rows = []
+    for i in range(first, first + n):
+        label = ("disqualified", "disqualified", "disqualified", "disqualified", "disqualified",
+                 "disqualified", "disqualified", "outreach", "outreach", "nurture cold")[i % 10]
+        title = titles[label] if i % 11 else titles["disqualified"]
+        rows.append((label, "2nd", "Example Ltd", title, i % 3, i % 4))
+    data = spark.createDataFrame(rows, "label string, degree string, companyName string, linkedinJobTitle string, a int, b int")
+    return data.withColumns({c: F.col(n) for s in eng.DEFAULT_SOURCES
+                             for c, n in ((eng.likes_column(s), "a"), (eng.comments_column(s), "b"))})
+
+
+def test_triage_model_finds_rare_decisions(spark):
+    model = tri.train(_made_up_decisions(spark, 0, 600))
+    scored = tri.suggest(model, _made_up_decisions(spark, 600, 300)).collect()
+    for decision in tri.DECISIONS:
+        rows = [r for r in scored if r.label == decision]
+        assert sum(r.suggestion == decision for r in rows) >= 0.8 * len(rows)
+    assert sum(r.label == r.suggestion for r in scored) >= 0.9 * len(scored)  # the most common answer has 0.7
+    for r in scored:
+        likelihoods = [r[tri.likelihood_column(d)] for d in tri.DECISIONS]
+        assert abs(sum(likelihoods) - 1) < 1e-6 and r.confidence == max(likelihoods)
+
+
+def test_triage_model_learns_from_landed_tags(spark, sf_mid):
+    """Whatever the tags depend on, no decision takes all suggestions."""
     rows = tagged_rows(spark.read.parquet(f"{sf_mid}/lead_rows.parquet"))
-    train, test = rows.randomSplit([0.7, 0.3], seed=11)
-    model = tri.train(train)
-    scored = tri.suggest(model, test).select("label", "suggestion").collect()
-    accuracy = sum(r.label == r.suggestion for r in scored) / len(scored)
-    majority = max(sum(r.label == d for r in scored) for d in tri.DECISIONS) / len(scored)
-    assert accuracy >= majority - 0.05
+    suggested = tri.suggest(tri.train(rows), rows).groupBy("suggestion").count().collect()
+    assert {r.suggestion for r in suggested} == set(tri.DECISIONS)
 
 
 def test_triage_model_scores_only_untagged_people(spark, sf_small):
