@@ -92,22 +92,20 @@ class SecretTagger:
     weights: np.ndarray
     moves: np.ndarray
     known: dict[str, tuple] = field(default_factory=dict)
+    doubtful: set[str] = field(default_factory=set)  # known words that may be part of a secret
 
     def __post_init__(self) -> None:
+        # What a tag other than OUTSIDE can gain at most: from the text and both neighbours, then from the tags beside it.
         texts = [self.weights[_number(f"code {k}")] for k in range(4)]
-        near = [self.weights[_number(f"{side} {h}")] for side in ("after", "before")
-                for h in ("name", "equals", "plain", "other")]
-        lead = [max(0.0, *(float((x[1:] - x[0]).max()) for x in part)) for part in (texts, near[:4], near[4:])]
-        # The most that a tag other than OUTSIDE can gain from the tags on both sides.
+        near = [[self.weights[_number(f"{side} {h}")] for h in ("name", "equals", "plain", "other")] for side in ("after", "before")]
+        self.most = sum(np.max([x[1:] - x[0] for x in part], axis=0) for part in (texts, *near))
         m = self.moves
-        self.most_moves = float((m[:, 1:, None] + m[None, 1:, :] - m[:, :1, None] - m[None, :1, :]).max())
-        # The most that anything but the word itself can speak for a secret.
-        self.most = sum(lead) + self.most_moves
+        self.most_moves = (m[:, 1:, None] + m[None, 1:, :] - m[:, :1, None] - m[None, :1, :]).max(axis=(0, 2))
         self.plain = {hint: self._scores(*_features(word)) for hint, word in (("plain", "word"), ("other", "word,"))}
 
     def _scores(self, *features: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
         own, after, before = (self.weights[i].sum(axis=0) for i in features)
-        return own, after, before, bool((own[1:] - own[0]).max() + self.most > 0)
+        return own, after, before, bool((own[1:] - own[0] + self.most + self.most_moves).max() > 0)
 
     def _word(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
         core = word.strip(EDGES)
@@ -118,15 +116,21 @@ class SecretTagger:
     def tag(self, text: str) -> list[tuple[int, int]]:
         """(start, end) of each secret, without the punctuation around it."""
         words = text.split()
-        known = self.known
+        distinct, known = set(words), self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for w in set(words).difference(known):
+            self.doubtful.clear()
+        for w in distinct.difference(known):
             known[w] = self._word(w)
-        maybe = [i for i, w in enumerate(words) if known[w][3]]
-        if not maybe:
+            if known[w][3]:
+                self.doubtful.add(w)
+        if not words:
             return []
-        text_score, found = self.weights[_code_share(words)], []
+        doubtful, last = distinct & self.doubtful, len(words) - 1
+        # The first and last words lack a neighbour, which the limit above counts on, so they are always looked at.
+        maybe = [i for i, w in enumerate(words) if w in doubtful or i in (0, last)] if doubtful else sorted({0, last})
+        looks_like_code = any(c in text for c in "={};")
+        text_score, found = self.weights[_code_share(words if looks_like_code else [])], []
         breaks = [k for k in range(1, len(maybe)) if maybe[k] != maybe[k - 1] + 1]
         for lo, hi in zip([0, *breaks], [*breaks, len(maybe)], strict=True):
             first, last = maybe[lo], maybe[hi - 1]
@@ -136,7 +140,7 @@ class SecretTagger:
                     scores[k] += known[words[i - 1]][1]
                 if i + 1 < len(words):
                     scores[k] += known[words[i + 1]][2]
-            if (scores[:, 1:].max(axis=1) - scores[:, 0]).max() + self.most_moves <= 0:
+            if (scores[:, 1:] - scores[:, :1] + self.most_moves).max() <= 0:
                 continue  # no word can gain by being part of a secret
             tags = self._viterbi(scores)
             found += [(first + k, t) for k, t in enumerate(tags) if t != OUTSIDE]
