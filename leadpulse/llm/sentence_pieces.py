@@ -88,7 +88,7 @@ class PieceCodec:
             after[:-width] = rank[width:] + 1
             rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1]
             width *= 2
-        return np.argsort(rank, kind="stable")
+        return np.argsort(rank)
 
     def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, piece id) of every occurrence of a piece in ``text``, by end."""
@@ -102,7 +102,8 @@ class PieceCodec:
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
         start = order[place]
         end = start + np.repeat(self.lengths, n)
-        by_end = np.argsort(end, kind="stable")
+        # Of pieces that end together the longest comes first: most often it is the one that stays.
+        by_end = np.argsort(end * (self.depth + 1) - np.repeat(self.lengths, n))
         return start[by_end], end[by_end], np.repeat(self.sorted_ids, n)[by_end]
 
     def _learn(self, segments: list[str]) -> None:
