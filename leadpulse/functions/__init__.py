@@ -27,6 +27,8 @@ from leadpulse.functions.times import (
     is_iso_utc,
     iso_utc_timestamp,
     starts_with_day,
+    utc_date,
+    utc_text,
 )
 
 __all__ = [
@@ -53,4 +55,6 @@ __all__ = [
     "starts_with_day",
     "strip_ws",
     "text_after_colon",
+    "utc_date",
+    "utc_text",
 ]

@@ -52,3 +52,14 @@ def epoch_ms_utc_date(ms) -> Column:
     """UTC calendar day of an epoch-millisecond value."""
     return F.date_from_unix_date(F.floor(as_col(ms) / F.lit(86_400_000)).cast("int"))
 
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar day of an instant."""
+    return epoch_ms_utc_date(F.unix_millis(as_col(ts)))
+
+
+def utc_text(ts) -> Column:
+    """An instant as UTC text ``YYYY-MM-DDTHH:MM:SS``."""
+    clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(as_col(ts)))
+    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))

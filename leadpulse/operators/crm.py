@@ -84,6 +84,17 @@ def resolve_all(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def with_crm_flags(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
+    """``people`` with ``in_crm`` (they have a CRM lead) and ``account_in_crm`` (their company has one)."""
+    flagged = resolve_all(people, crm, key).select(*people.columns, F.col("crm_id").isNotNull().alias("in_crm"))
+    orgs = crm.where(F.col("org_name").isNotNull()).select(F.col("org_name").alias("__org")).distinct()
+    # People without a company are salted by their key so they spread over
+    # tasks; the extra condition keeps them from matching.
+    company_key = salted_key(F.col("companyName"), F.col(key))
+    joined = flagged.join(orgs, (company_key == orgs["__org"]) & F.col("companyName").isNotNull(), "left")
+    return joined.withColumn("account_in_crm", F.col("__org").isNotNull()).drop("__org")
+
+
 def resolve(people: DataFrame, crm: DataFrame, key: str = KEY) -> DataFrame:
     """At most one CRM lead per person: the lowest id among identifier and name matches.
 

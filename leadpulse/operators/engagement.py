@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadpulse.functions import (
@@ -35,6 +35,7 @@ from leadpulse.functions import (
     source_rank,
     split_items,
 )
+from leadpulse.functions.times import DAY_T_PREFIX_PATTERN
 from leadpulse.sources import schemas
 
 KEY = "linkedin_identifier"
@@ -100,6 +101,23 @@ def person_names(engagements: DataFrame, sources: Sequence[str] = DEFAULT_SOURCE
     return with_identifier(engagements, key).groupBy(key).agg(first_non_null("fullName", order).alias("fullName"))
 
 
+def run_events(engagements: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per person and scraper run, with its time, whether it is their first and the one before it.
+
+    A person has at most one event per run, so their events fit one window however many rows they have.
+    """
+    events = (
+        with_identifier(engagements, key).where(F.col("timestamp").rlike(DAY_T_PREFIX_PATTERN))
+        .groupBy(key, "run_id").agg(F.min("timestamp").alias("event_time"))
+    )
+    w = Window.partitionBy(key).orderBy("event_time", "run_id")
+    return events.withColumns({
+        "is_first": F.row_number().over(w) == 1,
+        "previous_run_id": F.lag("run_id").over(w),
+        "previous_time": F.lag("event_time").over(w),
+    })
+
+
 def engagement_state(rows: DataFrame, sources: Sequence[str] = DEFAULT_SOURCES, key: str = KEY,
                      extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per identifier of partial aggregates that can be merged again.

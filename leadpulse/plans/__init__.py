@@ -11,7 +11,8 @@ checkpoint folder and return what they wrote).
 * ``feeds``       feed, post, run and cohort analytics
 * ``identity``    profiles and CRM leads resolved into persons
 * ``approx``      sketch-based dashboard statistics
-* ``triage``      suggested triage decisions from a Spark ML model
+* ``triage``      the triage list per run, what followed decisions, suggestions from a Spark ML model
+* ``outreach``    funnel from engagement to CRM, and likeness to people in the CRM
 
 Constants named ``*_SQL`` state a job's result for DuckDB over views named
 after the tables; the tests compare each job with its statement.

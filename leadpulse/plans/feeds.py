@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.functions import (
@@ -21,7 +21,6 @@ from leadpulse.functions import (
     starts_with_day,
     strip_ws,
 )
-from leadpulse.functions.times import DAY_T_PREFIX_PATTERN
 from leadpulse.operators import engagement as eng
 from leadpulse.operators.comments import comments_by_post
 from leadpulse.operators import messages as msg
@@ -453,22 +452,10 @@ def comment_urn_map(spark: SparkSession, base_dir: str, sources: Sequence[str] =
 def previous_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person and scraper run: first engagement or not, the previous one, and the last decision."""
     t = Tables(spark, base_dir)
-    events = (
-        eng.with_identifier(t.engagements).where(F.col("timestamp").rlike(DAY_T_PREFIX_PATTERN))
-        .groupBy(KEY, "run_id").agg(F.min("timestamp").alias("event_time"))
-    )
-    w = Window.partitionBy(KEY).orderBy("event_time", "run_id")
     decisions = t.lead_rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.max_by("tags", "id").alias("last_decision"))
-    return (
-        events.withColumns({
-            "is_first": F.row_number().over(w) == 1,
-            "previous_run_id": F.lag("run_id").over(w),
-            "previous_time": F.lag("event_time").over(w),
-        })
-        .join(decisions, KEY, "left")
-        .select(KEY, "run_id", "event_time", "is_first", "previous_run_id", "previous_time", "last_decision")
-    )
+    return eng.run_events(t.engagements).join(decisions, KEY, "left").select(
+        KEY, "run_id", "event_time", "is_first", "previous_run_id", "previous_time", "last_decision")
 
 
 def engagement_by_week(spark: SparkSession, base_dir: str) -> DataFrame:

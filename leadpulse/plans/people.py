@@ -188,15 +188,7 @@ def lead_in_crm_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each engaged person: are they, or is their company, already in the CRM?"""
     t = Tables(spark, base_dir)
     people = _summary(t).select(KEY, "fullName", "companyName")
-    flagged = crm_ops.resolve_all(people, t.crm_leads).withColumn("in_crm", F.col("crm_id").isNotNull())
-    orgs = t.crm_leads.where(F.col("org_name").isNotNull()).select(
-        F.col("org_name").alias("companyName")).distinct().withColumn("account_in_crm", F.lit(True))
-    orgs = orgs.withColumnRenamed("companyName", "__org")
-    # People without a company are salted by their key so they spread over
-    # tasks; the extra condition keeps them from matching.
-    company_key = crm_ops.salted_key(F.col("companyName"), F.col(KEY))
-    joined = flagged.join(orgs, (company_key == orgs["__org"]) & F.col("companyName").isNotNull(), "left")
-    return joined.select(KEY, "in_crm", F.coalesce("account_in_crm", F.lit(False)).alias("account_in_crm"))
+    return crm_ops.with_crm_flags(people, t.crm_leads).select(KEY, "in_crm", "account_in_crm")
 
 
 def crm_leads_without_engagement(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ LANDED_PAGES = _struct(
     ("page_id", L), ("kind", S), ("url", S), ("page_no", I), ("fetched_at", TS), ("body", S),
 )
 
+TAG_CHANGES = _struct(("change_id", L), ("row_id", L), ("changed_at", TS), ("old_tags", S), ("new_tags", S))
+
 TABLES = {
     "engagements": ENGAGEMENTS,
     "leads": LEADS,
@@ -73,6 +75,7 @@ TABLES = {
     "lead_rows": LEAD_ROWS,
     "run_logs": RUN_LOGS,
     "landed_pages": LANDED_PAGES,
+    "tag_changes": TAG_CHANGES,
 }
 
 # Records inside landed JSON bodies.  Every field is read as text so that a

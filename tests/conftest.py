@@ -13,7 +13,8 @@ import pytest
 
 from leadpulse.session import build_session
 
-TABLE_NAMES = ("engagements", "leads", "inbox_messages", "crm_leads", "lead_rows", "run_logs", "landed_pages")
+TABLE_NAMES = ("engagements", "leads", "inbox_messages", "crm_leads", "lead_rows", "run_logs", "landed_pages",
+               "tag_changes")
 
 
 def data_root() -> str:
