@@ -141,9 +141,12 @@ def shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
         F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b")).alias("text")), "row").checkpoint()
     total = docs.count()
     capacity = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
-    copies = docs.groupBy("text").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("text").checkpoint()
-    linked = docs.join(copies, "text", "left_semi").withColumn("shard", (F.col("row") % n_shards).cast("int"))
-    cells = propagate(linked.groupBy("text", "shard").agg(F.count(F.lit(1)).alias("n")), capacity)
+    # Counted before any join, so that a text with very many copies is a few rows from here on.
+    dealt = docs.groupBy("text", (F.col("row") % n_shards).cast("int").alias("shard")).agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
+    copies = dealt.groupBy("text").agg(F.sum("n").alias("copies")).where(F.col("copies") > 1).select("text").checkpoint()
+    cells = propagate(dealt.join(copies, "text", "left_semi"), capacity)
+    linked = docs.join(copies, "text", "left_semi")
 
     # Within a shard, each text's documents come first, then those without links.
     held = {r.shard: r.n for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
