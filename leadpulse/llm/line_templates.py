@@ -10,6 +10,9 @@ them and dropped from the others.
 A leaf's lines are first parsed where they are, in every partition, and only the resulting
 templates meet in one task.  Words are compared by 16-bit hashes, so no text is shuffled
 until the documents are put together again.
+
+Passages that recur inside otherwise different lines are then cut out of them, see
+:mod:`leadpulse.llm.passages`.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadpulse.llm.passages import cut_runs, recurring_runs
 from leadpulse.llm.tables import read, with_text
 from leadpulse.session import ensure_checkpoint_dir
 
@@ -109,30 +113,44 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("doc_id") != F.col("keeps")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
-def _kept_text(lines: Column) -> Column:
+def _kept_lines(lines: Column) -> Column:
     return F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(lines, F.xxhash64(line))), "\n"))
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    found = recurring_lines(docs).select(F.col("doc_id").alias("__doc_id"), F.col("lines").alias("__lines"))
+def _joined(docs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``docs`` with ``column`` of ``found`` under the name ``__<column>``; null for documents not in it."""
+    found = found.select(F.col("doc_id").alias("__doc_id"), F.col(column).alias(f"__{column}"))
     return docs.join(found, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lines and runs of words to drop from each: ``__lines`` and ``__runs``."""
+    lines = recurring_lines(docs).checkpoint()
+    marked = _joined(docs, lines, "lines")
+    kept = _joined(docs.select("doc_id", "text"), lines, "lines").select("doc_id", _kept_lines(F.col("__lines")).alias("text"))
+    return _joined(marked, recurring_runs(docs, kept).checkpoint(), "runs")
+
+
+def _kept_text() -> Column:
+    return cut_runs(_kept_lines(F.col("__lines")), F.col("__runs"))
+
+
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with lines dropped whose template an earlier document (by ``doc_id``) has.
 
+    So are runs of ``passages.RUN`` or more words that an earlier document has, wherever they stand.
     All rows stay, even where no text is left, and other columns are untouched but for
     ``n_chars``.  Lines of fewer than ``LEAST_WORDS`` words stay.  Rows with the same
     ``doc_id`` are one document; null texts and rows without a ``doc_id`` stay as they are.
     """
-    return with_text(_marked(docs), _kept_text(F.col("__lines"))).select(docs.columns)
+    return with_text(_marked(docs), _kept_text()).select(docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's ``text`` without recurring lines, and its numbers of lines before and after."""
     docs = _marked(read(spark, base_dir, "documents").select("doc_id", "text")).withColumn(
-        "kept", _kept_text(F.col("__lines")))
+        "kept", _kept_text())
     count = {c: F.when(F.length(c) > 0, F.size(F.split(c, "\n"))).otherwise(0).cast("long") for c in ("text", "kept")}
     return docs.select("doc_id", F.col("kept").alias("text"), count["text"].alias("n_lines"), count["kept"].alias("n_kept"))
 

@@ -34,6 +34,19 @@ def test_documents_keep_what_is_theirs(spark):
     assert without_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_different_lines_are_cut_out(spark):
+    sentences = PASSAGE.replace("wordfa ", "wordfa. ").replace("wordtb ", "wordtb. ")
+    rule = "- + " * 40
+    data = [(1, f"Early birds sing {PASSAGE} before it rains.\nThe end of one.", 0, "x"),
+            (2, f"Nobody here knew the song\nso they hummed {PASSAGE}\nuntil late at night", 0, "x"),
+            (3, f"Short start. And {sentences} so on", 0, "x"), (4, f"Then {sentences} came again, somewhere else", 0, "x"),
+            (5, f"one table {rule} with a rule", 0, "x"), (6, f"another {rule} rule in some other table", 0, "x"),
+            (7, PASSAGE.replace(" ", "\n"), 0, "x")]
+    text = {r.doc_id: r.text for r in without_recurring_lines(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert text == {1: data[0][1], 2: "Nobody here knew the song\nso they hummed\nuntil late at night", 3: data[2][1],
+                    4: "Then came again, somewhere else", 5: data[4][1], 6: data[5][1], 7: ""}
+
+
 def test_landed_documents(spark, tmp_path):
     spark.createDataFrame([(1, PASSAGE, 0, ""), (2, PASSAGE, 0, "")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     got = sorted(tuple(r) for r in deduplicated_lines(spark, str(tmp_path)).collect())
