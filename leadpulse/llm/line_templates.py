@@ -28,35 +28,47 @@ from leadpulse.llm.passages import cut_runs, recurring_runs
 from leadpulse.llm.tables import read, with_text
 from leadpulse.session import ensure_checkpoint_dir
 
-LEAST_WORDS = 5  # shorter lines recur by chance and always stay
+LEAST_WORDS = 5  # lines with fewer words, not counting variable ones, recur by chance and always stay
 LEADING_WORDS = 3
 SIMILARITY = 0.8
 VARIABLE_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"  # words stand between single spaces
+MASK = "<*>"
+MASKED = -1 << 15  # stands for a masked word in a line
 FIELD = -1 << 16  # stands for a variable field in a template
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines: ``doc_id``, ``line`` (its hash), ``text`` with variable words masked, ``form`` (hash of that)."""
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", VARIABLE_WORD, "<*>")).otherwise(F.col("text"))
+    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", VARIABLE_WORD, MASK)).otherwise(F.col("text"))
     return lines.select("doc_id", F.xxhash64("text").alias("line"), masked.alias("text")).withColumn(
         "form", F.xxhash64("text"))
 
 
 def _sorted_into_tree(lines: DataFrame) -> DataFrame:
-    """Lines of at least ``LEAST_WORDS`` words: ``doc_id``, ``leaf``, ``form``, ``words`` (their hashes)."""
-    words = lines.select("doc_id", "form", F.split("text", " ").alias("words")).where(F.size("words") >= LEAST_WORDS)
+    """Lines of at least ``LEAST_WORDS`` words that are not masked: ``doc_id``, ``leaf``, ``form``, ``words`` (their hashes).
+
+    Blanks that indent a line or stand in a row are no words.
+    """
+    words = lines.select("doc_id", "form", F.array_remove(F.split("text", " +"), "").alias("words")).where(
+        F.size(F.array_remove("words", MASK)) >= LEAST_WORDS)
     return words.select("doc_id", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"), "form",
-                        F.transform("words", lambda w: F.shiftright(F.hash(w), 16).cast("smallint")).alias("words"))
+                        F.transform("words", lambda w: F.when(w == MASK, MASKED).otherwise(
+                            F.shiftright(F.hash(w), 16)).cast("smallint")).alias("words"))
 
 
 def parse_leaf(lines: list[np.ndarray]) -> list[int]:
-    """For each line of one leaf, the number of the line that began its template."""
+    """For each line of one leaf, the number of the line that began its template.
+
+    Places where both have a masked word count neither for nor against a template.
+    """
     templates, begun_by, out = np.zeros((0, 0)), [], []
     for k, line in enumerate(lines):
-        agree = (templates == line).sum(axis=1) if begun_by else np.zeros(1)
-        best = int(np.argmax(agree))
-        if agree[best] >= SIMILARITY * len(line):
+        same, masked = templates == line if begun_by else np.zeros((1, len(line)), bool), line == MASKED
+        agree = same[:, ~masked].sum(axis=1)
+        wanted = np.maximum(LEAST_WORDS, SIMILARITY * (len(line) - same[:, masked].sum(axis=1)))
+        best = int(np.argmax(agree / wanted))
+        if agree[best] >= wanted[best]:
             templates[best, templates[best] != line] = FIELD
         else:
             if len(begun_by) == len(templates):  # make room for as many again

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadpulse.llm.line_templates import deduplicated_lines, parse_leaf, without_recurring_lines
+from leadpulse.llm.line_templates import MASKED, deduplicated_lines, parse_leaf, without_recurring_lines
 
 SCHEMA = "doc_id long, text string, n_chars int, lines string"
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -16,6 +16,23 @@ def test_leaf_generalises_variable_words():
     assert parse_leaf([a, b, c, a, c]) == [0, 0, 2, 0, 2]
 
 
+def test_masked_words_do_not_make_lines_alike():
+    a, b, c = np.arange(15), np.arange(15), np.arange(15)
+    for line in (a, b, c):
+        line[6:] = MASKED
+    b[2:6] += 50
+    c[5] = 99
+    assert parse_leaf([a, b, c]) == [0, 1, 0]
+
+
+def test_code_and_number_tables_stay(spark):
+    data = [(1, "def first(a):\n    pass\n         return x\n1 2 3 4 5\n  total 10 20 30 40 50", 0, "x"),
+            (2, "def second(b):\n    stop\n         return y\n6 7 8 9 0\n  total 11 21 31 41 51", 0, "x"),
+            (3, "    the very same words  stand here", 0, "x"), (4, "    the very same words  stand here", 0, "x")]
+    text = {r.doc_id: r.text for r in without_recurring_lines(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert text == {1: data[0][1], 2: data[1][1], 3: data[2][1], 4: ""}
+
+
 def test_documents_keep_what_is_theirs(spark):
     own = [f"{w} is a line that only one document {w} has {w}" for w in ("first", "second", "third", "fourth")]
     notice = "Page {} of 90 was printed for the reader {} today"
