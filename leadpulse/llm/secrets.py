@@ -259,18 +259,29 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def with_tagged(base: list[tuple[int, int, str]], tagged: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """The patterns' spans and those ``tagged`` ones that reach beyond them, in order."""
+    more = []
+    for a, b in tagged:
+        at = a
+        for s, e, _ in base:
+            if s <= at < e:
+                at = e
+        if at < b:
+            more.append((a, b, "tagged"))
+    return sorted([*base, *more], key=lambda s: (s[0], KINDS.index(s[2])))
+
+
 def find_secrets(spark: SparkSession, tagger: SecretTagger, text: Column) -> Column:
     """Array of ``start``, ``end`` (exclusive, in code points) and ``kind``; null counts as empty.
 
-    Spans of the random field (kind ``tagged``) that overlap one of a pattern are left out.
+    Spans of the random field (kind ``tagged``) that the patterns' spans cover are left out.
     """
     sent = spark.sparkContext.broadcast((tagger.weights, tagger.moves))  # a fixed 100 kB
     own: list[SecretTagger] = []
 
     def spans(text: str) -> list[tuple[int, int, str]]:
-        base = pattern_spans(text)
-        more = [(a, b, "tagged") for a, b in own[0].tag(text) if all(b <= s or a >= e for s, e, _ in base)]
-        return sorted([*base, *more], key=lambda s: (s[0], KINDS.index(s[2])))
+        return with_tagged(pattern_spans(text), own[0].tag(text))
 
     @F.pandas_udf("array<struct<start:int,end:int,kind:string>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -9,7 +9,8 @@ import random
 import numpy as np
 import pytest
 
-from leadpulse.llm.secrets import SecretTagger, _made_up_secret, document_secrets, pattern_spans, train, without_secrets
+from leadpulse.llm.secrets import (SecretTagger, _made_up_secret, document_secrets, pattern_spans, redacted, train,
+                                   with_tagged, without_secrets)
 
 HEX = "0123456789abcdef" * 2
 WORDS = "the a river of stones ran past Houses, where nobody lived; call 555-1234 or mail x@y.example by 2021-04-05.".split()
@@ -49,6 +50,15 @@ def test_decoding_finds_the_best_tags():
     assert t._viterbi(scores) == list(max(itertools.product(range(3), repeat=6), key=value))
 
 
+def test_a_tagged_secret_that_reaches_beyond_a_pattern_is_redacted_whole(spark):
+    text = "use password=Xk29aBq!8Lw#tR2m here"
+    spans = with_tagged(pattern_spans(text), [(4, 29)])
+    assert spans == [(4, 20, "assign"), (4, 29, "tagged")]
+    assert with_tagged(spans[:1], [(13, 20)]) == spans[:1]
+    docs = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start:int,end:int,kind:string>>")
+    assert docs.select(redacted(docs.text, docs.spans)).first()[0] == "use [secret] here"
+
+
 def test_documents_and_redaction(spark, tmp_path):
     secret = f'set token = "{HEX}" now 🙂 {HEX}'
     data = [(1, secret, 3, "x"), (2, None, None, None), (3, "", 0, ""), (None, "plain words", 1, "x"), (3, "", 0, "")]
