@@ -20,7 +20,6 @@ def rows(spark, data, window=64, schema="doc_id long, text string"):
 
 def check(data, got, window):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r.doc_id].append(r)
