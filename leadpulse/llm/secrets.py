@@ -45,6 +45,7 @@ FEATURES = 1 << 12
 STEPS, RATE, PENALTY = 150, 0.1, 1e-4
 CACHED_WORDS = 300_000
 OUTSIDE, BEGIN, INSIDE = range(3)
+HINTS = ("name", "equals", "random", "plain", "other")
 EDGES = "\"'`,;:.!?()[]{}<>#$%&*"
 
 
@@ -66,7 +67,11 @@ def _hint(word: str) -> str:
     """What a word says about its neighbours."""
     if NAMES.search(word):
         return "name"
-    return "equals" if word in ("=", ":", "=>", ":=") else "plain" if word.isalpha() else "other"
+    if word in ("=", ":", "=>", ":="):
+        return "equals"
+    if len(word) >= 8 and any(c.isdigit() for c in word) and sum(c.isalpha() for c in word) >= 3 and "://" not in word:
+        return "random"
+    return "plain" if word.isalpha() else "other"
 
 
 def _number(text: str) -> int:
@@ -97,7 +102,7 @@ class SecretTagger:
     def __post_init__(self) -> None:
         # What a tag other than OUTSIDE can gain at most: from the text and both neighbours, then from the tags beside it.
         texts = [self.weights[_number(f"code {k}")] for k in range(4)]
-        near = [[self.weights[_number(f"{side} {h}")] for h in ("name", "equals", "plain", "other")] for side in ("after", "before")]
+        near = [[self.weights[_number(f"{side} {h}")] for h in HINTS] for side in ("after", "before")]
         self.most = sum(np.max([x[1:] - x[0] for x in part], axis=0) for part in (texts, *near))
         m = self.moves
         self.most_moves = (m[:, 1:, None] + m[None, 1:, :] - m[:, :1, None] - m[None, :1, :]).max(axis=(0, 2))
@@ -148,11 +153,13 @@ class SecretTagger:
             return []
         places = [m.span() for m in re.finditer(r"\S+", text)]
         spans: list[list[int]] = []
+        before = -1
         for i, t in found:
-            if t == BEGIN or not spans:
+            if t == BEGIN or not spans or before != i - 1:
                 spans.append(list(places[i]))
             else:
                 spans[-1][1] = places[i][1]
+            before = i
         trimmed = []
         for a, b in spans:
             core = text[a:b].strip(EDGES)
@@ -175,7 +182,7 @@ class SecretTagger:
 
 
 def _made_up_secret(rng: random.Random) -> list[str]:
-    """A random credential as one or two words, sometimes behind a telling name."""
+    """A random credential as one word."""
     letters = rng.choice([string.ascii_letters + string.digits, string.hexdigits[:16], string.ascii_uppercase + string.digits,
                           string.ascii_letters + string.digits + "+/_-"])
     value = "".join(rng.choices(letters, k=rng.randint(16, 64)))
@@ -184,6 +191,15 @@ def _made_up_secret(rng: random.Random) -> list[str]:
     return [f"{quote}{value}{quote}{rng.choice(['', '', ',', ';'])}"]
 
 
+def _broken(rng: random.Random, secret: str) -> list[str]:
+    """``secret`` broken by blanks or line ends: into equal parts and a rest, as wrapped keys are, or anywhere."""
+    if rng.random() < 0.5:
+        width = rng.randint(len(secret) // 4 + 1, len(secret) - 4)
+        return [secret[i:i + width] for i in range(0, len(secret), width)]
+    cut = rng.randint(4, len(secret) - 4)
+    return [secret[:cut], secret[cut:]]
+
+
 def _windows(texts: list[str]) -> Iterator[tuple[list[list[int]], list[int]]]:
     """Training windows: features and tags of each word."""
     rng = random.Random(11)
@@ -198,8 +214,10 @@ def _windows(texts: list[str]) -> Iterator[tuple[list[list[int]], list[int]]]:
         words = text[max(0, at):max(0, at) + WINDOW]
         found = {i for i, w in enumerate(words) if any(p.search(w) for name, (p, _, _) in PATTERNS.items() if name != "assign")}
         tags = [BEGIN if i in found else OUTSIDE for i in range(len(words))]
-        if k % 4 == 0:
+        if k % 8 in (0, 3, 4, 7):
             secret, place = _made_up_secret(rng), rng.randint(0, len(words))
+            if k % 8 == 0:
+                secret = _broken(rng, secret[0])
             name = rng.choice([[], [], ["key", "="], ["token:"], ["password", "="], ["Authorization:", "Bearer"]])
             words[place:place] = [*name, *secret]
             tags[place:place] = [OUTSIDE] * len(name) + [BEGIN] + [INSIDE] * (len(secret) - 1)

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from leadpulse.llm.secrets import (SecretTagger, _made_up_secret, document_secrets, pattern_spans, redacted, train,
+from leadpulse.llm.secrets import (SecretTagger, _broken, _made_up_secret, document_secrets, pattern_spans, redacted, train,
                                    with_tagged, without_secrets)
 
 HEX = "0123456789abcdef" * 2
@@ -39,6 +39,16 @@ def test_unseen_secrets_are_tagged_and_prose_is_not(tagger):
     assert right >= 285 and wrong <= 3
 
 
+def test_broken_secrets_come_back_as_one_span(tagger):
+    rng = random.Random(12)
+    whole = 0
+    for _ in range(300):
+        words, secret = rng.choices(WORDS, k=40), "\n".join(_broken(rng, "".join(rng.choices(HEX + "ghKLMPQRxyz", k=48))))
+        text = f"{' '.join(words[:20])} {secret} {' '.join(words[20:])}"
+        whole += (text.index(secret), text.index(secret) + len(secret)) in tagger.tag(text)
+    assert whole >= 285
+
+
 def test_decoding_finds_the_best_tags():
     rng = np.random.default_rng(3)
     t = SecretTagger(np.zeros((4096, 3)), rng.normal(size=(3, 3)))
