@@ -19,10 +19,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                            col: str = "position", kind: str = "int") -> DataFrame:
+                            col: str = "position", kind: str = "int",
+                            keep: Sequence[str] | None = None) -> DataFrame:
     """``df`` with ``col`` = 1..n within each group following ``order`` (which must be total).
 
     ``kind`` is the type of ``col``; take ``bigint`` where a group may pass two billion rows.
+    ``keep`` names the columns to return besides the group (all by default), so that wide
+    ones which only order the rows are not carried any further.
 
     Equivalent to ``row_number()`` over ``partitionBy(group).orderBy(order)``,
     but a group holding a third of all rows is not sorted in one task: a
@@ -37,6 +40,7 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: Sequence
     group_cols = [F.col(g) for g in group]
     numbered = (
         df.orderBy(*group_cols, *order)
+        .select("*" if keep is None else [*group, *keep])
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumns({
