@@ -13,4 +13,7 @@ that runs it over the landed tables:
 * ``fingerprints``    paragraph sketches that tell how far two texts differ
 * ``secrets``         credentials in text
 * ``sharding``        even shards that keep equal texts together
+* ``neighbours``      nearest embeddings by collision counting
+* ``prefix_trie``     what conversations have in common from their beginning on
+* ``manifest``        hash tree over all documents, with a proof for each
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,12 @@ def with_text(docs: DataFrame, text) -> DataFrame:
     return docs
 
 
+def usable_vector(vector: Column) -> Column:
+    """Whether a vector has a direction: false if it is null, empty, zero or holds null or non-finite numbers."""
+    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+
+
 def slices(values: list, chars: int) -> Iterator[list]:
     """``values`` (texts) in runs of about ``chars`` characters, so that work arrays stay small."""
     run, size = [], 0
