@@ -7,8 +7,9 @@ neighbours and how much of the text looks like code, and decodes the best tags w
 the Viterbi algorithm.
 
 It is trained when the job starts, on words of a bounded number of documents among which
-random credentials are placed.  Nearly all words of a text cannot be part of a secret
-whatever surrounds them; decoding is exact and touches only the stretches between those.
+random credentials are placed.  With its neighbours known, nearly every word of a text is
+better outside a secret whatever tags are beside it; decoding is exact and touches only the
+stretches between those.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -45,22 +46,21 @@ FEATURES = 1 << 12
 STEPS, RATE, PENALTY = 150, 0.1, 1e-4
 CACHED_WORDS = 300_000
 OUTSIDE, BEGIN, INSIDE = range(3)
-HINTS = ("name", "equals", "random", "plain", "other")
 EDGES = "\"'`,;:.!?()[]{}<>#$%&*"
 
 
-def _shape(word: str) -> list[str]:
+def _shape(word: str) -> tuple[str, ...]:
     """What a word looks like: its length, kinds of characters and how they change."""
     core = word.strip(EDGES)
     if core.isalpha() and not any(a.islower() and b.isupper() for a, b in zip(core, core[1:], strict=False)):
-        return ["plain"]
-    kinds = "".join("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in core[:256])
+        return ("plain",)
+    kinds = "".join("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in core)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     present = "".join(sorted(set(kinds)))
     length = min(len(core).bit_length(), 8)
-    return [f"kinds {present}", f"kinds {present} {length}", f"length {length}", f"changes {min(changes // 3, 6)} {length}",
+    return (f"kinds {present}", f"kinds {present} {length}", f"length {length}", f"changes {min(changes // 3, 6)} {length}",
             f"mixed {'0' in present and ('a' in present or 'A' in present)} {length}",
-            f"link {core.startswith(('http', 'www.')) or '@' in core or '/' in core[:2]}"]
+            f"link {core.startswith(('http', 'www.')) or '@' in core or '/' in core[:2]}")
 
 
 def _hint(word: str) -> str:
@@ -74,14 +74,14 @@ def _hint(word: str) -> str:
     return "plain" if word.isalpha() else "other"
 
 
+@cache  # there are few different features
 def _number(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace")) % FEATURES
 
 
-def _features(word: str) -> tuple[list[int], list[int], list[int]]:
+def _numbered(shape: tuple[str, ...], hint: str) -> tuple[list[int], list[int], list[int]]:
     """Feature numbers that a word gives itself, the next word and the one before."""
-    hint = _hint(word)
-    return [_number(s) for s in _shape(word)], [_number(f"after {hint}")], [_number(f"before {hint}")]
+    return [_number(s) for s in shape], [_number(f"after {hint}")], [_number(f"before {hint}")]
 
 
 def _code_share(words: list[str]) -> int:
@@ -90,65 +90,52 @@ def _code_share(words: list[str]) -> int:
     return _number(f"code {min(3, int(10 * marks / max(1, len(words))))}")
 
 
-@dataclass
-class SecretTagger:
-    """Weights of the random field: feature by tag, and tag by next tag."""
+class SecretTagger(dict):
+    """The random field: weights of feature by tag, and of tag by next tag.
 
-    weights: np.ndarray
-    moves: np.ndarray
-    known: dict[str, tuple] = field(default_factory=dict)
-    doubtful: set[str] = field(default_factory=set)  # known words that may be part of a secret
+    As a dictionary it gives for a word the number of its scores in ``scores``: what it adds to
+    its own tags, to those of the next word and to those of the word before.
+    """
 
-    def __post_init__(self) -> None:
-        # What a tag other than OUTSIDE can gain at most: from the text and both neighbours, then from the tags beside it.
-        texts = [self.weights[_number(f"code {k}")] for k in range(4)]
-        near = [[self.weights[_number(f"{side} {h}")] for h in HINTS] for side in ("after", "before")]
-        self.most = sum(np.max([x[1:] - x[0] for x in part], axis=0) for part in (texts, *near))
-        m = self.moves
+    def __init__(self, weights: np.ndarray, moves: np.ndarray):
+        super().__init__()
+        self.weights, self.moves = weights, moves
+        m = moves
+        # What the tags beside a word can add at most to a tag other than OUTSIDE, compared with OUTSIDE.
         self.most_moves = (m[:, 1:, None] + m[None, 1:, :] - m[:, :1, None] - m[None, :1, :]).max(axis=(0, 2))
-        self.plain = {hint: self._scores(*_features(word)) for hint, word in (("plain", "word"), ("other", "word,"))}
-
-    def _scores(self, *features: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-        own, after, before = (self.weights[i].sum(axis=0) for i in features)
-        return own, after, before, bool((own[1:] - own[0] + self.most + self.most_moves).max() > 0)
+        self.scores = np.zeros((0, 3, 3))
+        self.kinds: dict[tuple, int] = {}
 
-    def _word(self, word: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    def __missing__(self, word: str) -> int:
         core = word.strip(EDGES)
         if core.isalpha() and core[1:].islower() and not NAMES.search(word):
-            return self.plain["plain" if word.isalpha() else "other"]
-        return self._scores(*_features(word))
+            kind = ("plain",), "plain" if word.isalpha() else "other"
+        else:
+            kind = _shape(word), _hint(word)
+        if kind not in self.kinds:  # words of one kind have the same scores
+            own, after, before = (self.weights[i].sum(axis=0) for i in _numbered(*kind))
+            self.scores = np.concatenate([self.scores, [[own, after, before]]])
+            self.kinds[kind] = len(self.kinds)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self[word] = self.kinds[kind]
+        return self[word]
 
     def tag(self, text: str) -> list[tuple[int, int]]:
         """(start, end) of each secret, without the punctuation around it."""
         words = text.split()
-        distinct, known = set(words), self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            self.doubtful.clear()
-        for w in distinct.difference(known):
-            known[w] = self._word(w)
-            if known[w][3]:
-                self.doubtful.add(w)
         if not words:
             return []
-        doubtful, last = distinct & self.doubtful, len(words) - 1
-        # The first and last words lack a neighbour, which the limit above counts on, so they are always looked at.
-        maybe = [i for i, w in enumerate(words) if w in doubtful or i in (0, last)] if doubtful else sorted({0, last})
-        looks_like_code = any(c in text for c in "={};")
-        text_score, found = self.weights[_code_share(words if looks_like_code else [])], []
-        breaks = [k for k in range(1, len(maybe)) if maybe[k] != maybe[k - 1] + 1]
-        for lo, hi in zip([0, *breaks], [*breaks, len(maybe)], strict=True):
-            first, last = maybe[lo], maybe[hi - 1]
-            scores = np.array([known[words[i]][0] + text_score for i in range(first, last + 1)])
-            for k, i in enumerate(range(first, last + 1)):
-                if i:
-                    scores[k] += known[words[i - 1]][1]
-                if i + 1 < len(words):
-                    scores[k] += known[words[i + 1]][2]
-            if (scores[:, 1:] - scores[:, :1] + self.most_moves).max() <= 0:
-                continue  # no word can gain by being part of a secret
-            tags = self._viterbi(scores)
-            found += [(first + k, t) for k, t in enumerate(tags) if t != OUTSIDE]
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        parts, looks_like_code = self.scores[numbers], any(c in text for c in "={};")
+        scores = parts[:, 0] + self.weights[_code_share(words if looks_like_code else [])]
+        scores[1:] += parts[:-1, 1]
+        scores[:-1] += parts[1:, 2]
+        maybe = np.flatnonzero((scores[:, 1:] - scores[:, :1] + self.most_moves > 0).any(axis=1))
+        found = []
+        for some in np.split(maybe, np.flatnonzero(np.diff(maybe) > 1) + 1):
+            if len(some):
+                found += [(i, t) for i, t in zip(some.tolist(), self._viterbi(scores[some]), strict=True) if t != OUTSIDE]
         if not found:
             return []
         places = [m.span() for m in re.finditer(r"\S+", text)]
@@ -200,17 +187,14 @@ def _broken(rng: random.Random, secret: str) -> list[str]:
     return [secret[:cut], secret[cut:]]
 
 
-def _windows(texts: list[str]) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Training windows: features and tags of each word."""
-    rng = random.Random(11)
-    texts = [t for t in texts if t.strip()] or ["plain words of no document at all"]
-    texts = [t.split() for t in texts]
-    odd = [[i for i, w in enumerate(t) if not w.strip(EDGES).isalpha()] for t in texts]
-    for k in range(WINDOWS):
-        n = rng.randrange(len(texts))
-        text = texts[n]
+def windows(text: str, n: int) -> Iterator[tuple[list[list[int]], list[int]]]:
+    """``n`` training windows from one text: feature numbers and tag of each word."""
+    rng = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+    text = text.split()
+    odd = [i for i, w in enumerate(text) if not w.strip(EDGES).isalpha()]
+    for k in range(n):
         # Every other window is about a word that is not plain, so that such words are told from secrets.
-        at = rng.choice(odd[n]) - WINDOW // 2 if k % 2 and odd[n] else rng.randrange(len(text))
+        at = rng.choice(odd) - WINDOW // 2 if k % 2 and odd else rng.randrange(len(text))
         words = text[max(0, at):max(0, at) + WINDOW]
         found = {i for i, w in enumerate(words) if any(p.search(w) for name, (p, _, _) in PATTERNS.items() if name != "assign")}
         tags = [BEGIN if i in found else OUTSIDE for i in range(len(words))]
@@ -223,14 +207,26 @@ def _windows(texts: list[str]) -> Iterator[tuple[list[list[int]], list[int]]]:
             tags[place:place] = [OUTSIDE] * len(name) + [BEGIN] + [INSIDE] * (len(secret) - 1)
         words = [*words, *["end"] * WINDOW][:WINDOW]
         tags = [*tags, *[OUTSIDE] * WINDOW][:WINDOW]
-        marks, code = [_features(w) for w in words], _code_share(text)
+        marks, code = [_numbered(_shape(w), _hint(w)) for w in words], _code_share(text)
         yield [[*marks[i][0], code, *(marks[i - 1][1] if i else []), *(marks[i + 1][2] if i + 1 < WINDOW else [])]
                for i in range(WINDOW)], tags
 
 
+def windows_each(texts: int) -> int:
+    """How many windows to take from each of so many texts: about ``WINDOWS`` in all, and every sort of them."""
+    return 8 * -(-WINDOWS // (8 * max(1, texts)))
+
+
 def train(texts: list[str]) -> SecretTagger:
-    """Fit the random field by gradient ascent on the likelihood of the training windows' tags."""
-    features, tags = zip(*_windows(sorted(texts)), strict=True)
+    """A tagger trained on windows of ``texts``."""
+    texts = [t for t in texts if t.strip()]
+    return fit([w for t in texts for w in windows(t, windows_each(len(texts)))])
+
+
+def fit(examples: list[tuple[list[list[int]], list[int]]]) -> SecretTagger:
+    """Fit the random field by gradient ascent on the likelihood of the windows' tags."""
+    examples = sorted(examples) or list(windows("plain words of no document at all", WINDOWS))
+    features, tags = zip(*examples, strict=True)
     tags = np.array(tags)
     n = len(tags)
     flat = [f for w in features for f in w]
@@ -259,12 +255,25 @@ def train(texts: list[str]) -> SecretTagger:
 
 
 def train_on(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SecretTagger:
-    """A tagger from the words of at most ``documents`` documents, drawn by a hash of their ids."""
-    drawn = docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(documents)
-    # The broadcast side has at most ``documents`` ids; a repeated id adds no more than that many texts.
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text").limit(documents).collect()
-    return train([r.text or "" for r in rows])
+    """A tagger from windows of at most ``documents`` documents, drawn by a hash of their ids.
+
+    Texts stay where they are: only the windows' feature numbers come to the driver, at most
+    some ``WINDOWS`` of a fixed length.  Of rows that repeat an id the least text counts.
+    """
+    filled = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S")).select("doc_id", "text")
+    drawn = filled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()
+    if not drawn:
+        return fit([])
+    each = windows_each(len(drawn))
+    chosen = filled.where(F.col("doc_id").isin([r.doc_id for r in drawn])).groupBy("doc_id").agg(F.min("text").alias("text"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [w for t in b.text for w in windows(t, each)] if len(b) else []
+            yield pd.DataFrame({"features": [f for f, _ in found], "tags": [t for _, t in found]})
+
+    rows = chosen.mapInPandas(cut, "features array<array<int>>, tags array<int>").collect()
+    return fit([(r.features, r.tags) for r in rows])
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:

@@ -60,6 +60,19 @@ def test_decoding_finds_the_best_tags():
     assert t._viterbi(scores) == list(max(itertools.product(range(3), repeat=6), key=value))
 
 
+def test_skipping_words_changes_no_tag(tagger):
+    rng = random.Random(21)
+    for _ in range(60):
+        words = rng.choices([*WORDS, "=", "{x};", "token:", "A1b2C3d4E5f6"], k=50)
+        for _ in range(3):
+            words[rng.randrange(50)] = rng.choice(_broken(rng, _made_up_secret(rng)[0]))
+        text = " ".join(words)
+        spans = tagger.tag(text)
+        most, tagger.most_moves = tagger.most_moves, np.full(2, np.inf)  # no word can be left out
+        assert tagger.tag(text) == spans
+        tagger.most_moves = most
+
+
 def test_a_tagged_secret_that_reaches_beyond_a_pattern_is_redacted_whole(spark):
     text = "use password=Xk29aBq!8Lw#tR2m here"
     spans = with_tagged(pattern_spans(text), [(4, 29)])
@@ -77,7 +90,7 @@ def test_documents_and_redaction(spark, tmp_path):
     rows = document_secrets(spark, str(tmp_path)).collect()
     got = {r.doc_id: r for r in rows}
     assert len(rows) == len(data)
-    base = ",".join(f"{k}:{a}:{b}" for a, b, k in pattern_spans(secret))
+    base = "assign:4:45,hex:13:45,hex:53:85"
     assert got[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
     assert (got[1].n_assign, got[1].n_access, got[1].n_hex, got[1].spans) == (1, 0, 2, base)
     assert got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
