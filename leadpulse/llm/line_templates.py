@@ -7,9 +7,10 @@ leaf, a line joins the template it agrees with in most places; where they differ
 template turns variable.  A template found in several documents is kept in the first of
 them and dropped from the others.
 
-A leaf's lines are first parsed where they are, in every partition, and only the resulting
-templates meet in one task.  Words are compared by 16-bit hashes, so no text is shuffled
-until the documents are put together again.
+Equal lines are put together where they are, and all different ones of a leaf meet in one
+task in a fixed order, so the result does not depend on how the documents are dealt out.
+Words are compared by 16-bit hashes.  What to drop from a document is gathered before its
+text is shuffled.
 
 Passages that recur inside otherwise different lines are then cut out of them, see
 :mod:`leadpulse.llm.passages`.
@@ -17,44 +18,89 @@ Passages that recur inside otherwise different lines are then cut out of them, s
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.llm.passages import cut_runs, recurring_runs
+from leadpulse.llm.passages import run_hashes, runs_around, seeds, shared_hashes, without_runs
 from leadpulse.llm.tables import read, with_text
 from leadpulse.session import ensure_checkpoint_dir
 
 LEAST_WORDS = 5  # lines with fewer words, not counting variable ones, recur by chance and always stay
-LEADING_WORDS = 3
+LEADING_WORDS, LEADING_SHARE = 3, 5  # a leaf's lines agree in the first three words, or a fifth of them if that is more
 SIMILARITY = 0.8
-VARIABLE_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"  # words stand between single spaces
+VARIABLE_WORD = re.compile(r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+")  # words stand between single spaces
+DIGIT = re.compile("[0-9]")
 MASK = "<*>"
 MASKED = -1 << 15  # stands for a masked word in a line
 FIELD = -1 << 16  # stands for a variable field in a template
+KNOWN_WORDS = 500_000
+FEW_DOCUMENTS = 2_000_000  # ids that may be broadcast, some 100 MB; beyond that all texts are shuffled
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """All lines: ``doc_id``, ``line`` (its hash), ``text`` with variable words masked, ``form`` (hash of that)."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    masked = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", VARIABLE_WORD, MASK)).otherwise(F.col("text"))
-    return lines.select("doc_id", F.xxhash64("text").alias("line"), masked.alias("text")).withColumn(
-        "form", F.xxhash64("text"))
+def _masked(line: str) -> str:
+    return VARIABLE_WORD.sub(MASK, line) if DIGIT.search(line) else line
 
 
-def _sorted_into_tree(lines: DataFrame) -> DataFrame:
-    """Lines of at least ``LEAST_WORDS`` words that are not masked: ``doc_id``, ``leaf``, ``form``, ``words`` (their hashes).
+def _hash(text: str | bytes) -> int:
+    """A signed 64-bit hash."""
+    h = xxhash.xxh64_intdigest(text if isinstance(text, bytes) else text.encode("utf-8", "replace"))
+    return h - (h >> 63 << 64)
 
-    Blanks that indent a line or stand in a row are no words.
+
+def form(line: str) -> int:
+    """A hash of the line with its variable words masked."""
+    return _hash(_masked(line))
+
+
+class _Words(dict):
+    """16-bit hashes of words."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+            self[MASK] = MASKED
+        self[word] = code = _hash(word) % 65_535 - 32_767  # never MASKED
+        return code
+
+
+def _forms(docs: DataFrame) -> DataFrame:
+    """Forms of lines with at least ``LEAST_WORDS`` words that are not masked, each once for a batch of documents.
+
+    Columns: ``leaf``, ``form``, ``words`` (their hashes), ``first`` and ``last`` document.  Blanks
+    that indent a line or stand in a row are no words.
     """
-    words = lines.select("doc_id", "form", F.array_remove(F.split("text", " +"), "").alias("words")).where(
-        F.size(F.array_remove("words", MASK)) >= LEAST_WORDS)
-    return words.select("doc_id", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"), "form",
-                        F.transform("words", lambda w: F.when(w == MASK, MASKED).otherwise(
-                            F.shiftright(F.hash(w), 16)).cast("smallint")).alias("words"))
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = _Words({MASK: MASKED})
+        for b in batches:
+            found: dict[str, list] = {}
+            for doc, text in zip(b.doc_id.tolist(), b.text, strict=True):
+                for line in text.split("\n"):
+                    line = _masked(line)
+                    if (known := found.get(line)) is None:
+                        found[line] = [doc, doc]
+                    elif doc < known[0]:
+                        known[0] = doc
+                    elif doc > known[1]:
+                        known[1] = doc
+            out = []
+            for line, (first, last) in found.items():
+                words = [w for w in line.split(" ") if w]
+                if len(words) - words.count(MASK) >= LEAST_WORDS:
+                    words = array("h", map(codes.__getitem__, words))
+                    leading = words[:max(LEADING_WORDS, len(words) // LEADING_SHARE)]
+                    out.append((_hash(leading.tobytes() + len(words).to_bytes(8)), _hash(line), words.tobytes(), first, last))
+            yield pd.DataFrame(out, columns=["leaf", "form", "words", "first", "last"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(each, f"leaf long, form long, words binary, first {kind}, last {kind}")
 
 
 def parse_leaf(lines: list[np.ndarray]) -> list[int]:
@@ -81,71 +127,113 @@ def parse_leaf(lines: list[np.ndarray]) -> list[int]:
     return out
 
 
-def _templates(forms: DataFrame) -> DataFrame:
-    """``form`` and the ``template`` it belongs to, for rows of each partition sorted by leaf."""
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leaf, held, words = None, [], []
+def _recurring(leaf: list[tuple]) -> list[tuple]:
+    """(form, first document) of the lines of one leaf whose template several documents have.
 
-        def finish() -> tuple[list[int], list[int]]:
-            return held, [held[i] for i in parse_leaf(words)] if len(held) > 1 else held
-
-        for b in batches:
-            done: tuple[list[int], list[int]] = ([], [])
-            for next_leaf, form, line in zip(b.leaf.tolist(), b.form.tolist(), b.words, strict=True):
-                if next_leaf != leaf:
-                    for column, new in zip(done, finish(), strict=True):
-                        column.extend(new)
-                    leaf, held, words = next_leaf, [], []
-                held.append(form)
-                words.append(line)
-            yield pd.DataFrame({"form": done[0], "template": done[1]}, dtype=np.int64)
-        form, template = finish()
-        yield pd.DataFrame({"form": form, "template": template}, dtype=np.int64)
-
-    return forms.sortWithinPartitions("leaf", "form").select("leaf", "form", "words").mapInPandas(
-        parse, "form long, template long")
+    ``leaf`` has (form, words, first, last), sorted by form, perhaps several times for one form.
+    """
+    forms: dict[int, list] = {}
+    for f, words, first, last in leaf:
+        known = forms.setdefault(f, [words, first, last])
+        known[1:] = min(known[1], first), max(known[2], last)
+    template = parse_leaf([np.frombuffer(x[0], np.int16) for x in forms.values()]) if len(forms) > 1 else [0]
+    spans: dict[int, tuple] = {}
+    for t, (_, first, last) in zip(template, forms.values(), strict=True):
+        a, b = spans.get(t, (first, last))
+        spans[t] = min(a, first), max(b, last)
+    return [(f, spans[t][0]) for f, t in zip(forms, template, strict=True) if spans[t][0] != spans[t][1]]
+
+
+def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``form`` and ``keeps`` of recurring lines, for rows sorted by leaf and form."""
+    leaf, held = None, []
+    for b in batches:
+        out: list[tuple] = []
+        for next_leaf, *row in b.itertuples(index=False, name=None):
+            if next_leaf != leaf:
+                out += _recurring(held) if held else []
+                leaf, held = next_leaf, []
+            held.append(row)
+        yield pd.DataFrame(out, columns=["form", "keeps"])
+    yield pd.DataFrame(_recurring(held) if held else [], columns=["form", "keeps"])
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop: ``doc_id`` and ``lines``, the hashes of its lines whose template an earlier document has."""
+    """Lines to drop: ``doc_id`` and ``form`` of each line whose template an earlier document has."""
     ensure_checkpoint_dir(docs.sparkSession)
-    forms = _sorted_into_tree(_lines(docs)).groupBy("leaf", "form", "words").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
-    nearby = _templates(forms).checkpoint()
-    begun = forms.join(nearby.select(F.col("template").alias("form")).distinct(), "form", "left_semi")
-    joined = _templates(begun.repartition("leaf")).select(F.col("form").alias("template"), F.col("template").alias("whole"))
-    member = nearby.join(joined, "template").select("form", "whole").distinct()
-    member = forms.select("form", "first", "last").join(member, "form").checkpoint()
-    repeated = member.groupBy("whole").agg(F.min("first").alias("keeps"), F.max("last").alias("last")).where(
-        F.col("keeps") != F.col("last")).select("whole", "keeps")
+    docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     # Checkpointed, so that the next join can split a line that very many documents have.
-    dropped = member.join(repeated, "whole").select("form", "keeps").distinct().checkpoint()
-    return (_lines(docs).select("doc_id", "line", "form").join(dropped, "form")
-            .where(F.col("doc_id") != F.col("keeps")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    dropped = (_forms(docs).repartition("leaf").sortWithinPartitions("leaf", "form")
+               .mapInPandas(_parsed, f"form long, keeps {kind}").distinct().checkpoint())
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [list({form(line) for line in t.split("\n")}) for t in b.text]
+            yield pd.DataFrame({"doc_id": np.repeat(b.doc_id.to_numpy(), [len(f) for f in found]),
+                                "form": np.array([f for x in found for f in x], np.int64)})
 
+    return docs.mapInPandas(each, f"doc_id {kind}, form long").join(dropped, "form").where(
+        F.col("doc_id") != F.col("keeps")).select("doc_id", "form")
 
-def _kept_lines(lines: Column) -> Column:
-    return F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(lines, F.xxhash64(line))), "\n"))
 
+def _without_lines(text: str, forms: np.ndarray | None) -> str:
+    if forms is None or not len(forms):
+        return text
+    drop = set(forms.tolist())
+    return "\n".join(line for line in text.split("\n") if form(line) not in drop)
 
-def _joined(docs: DataFrame, found: DataFrame, column: str) -> DataFrame:
-    """``docs`` with ``column`` of ``found`` under the name ``__<column>``; null for documents not in it."""
-    found = found.select(F.col("doc_id").alias("__doc_id"), F.col(column).alias(f"__{column}"))
-    return docs.join(found, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
 
+def _gathered(**found: DataFrame) -> DataFrame:
+    """For each document the sets of numbers that the given tables (document, number) have for it."""
+    names, rows = list(found), []
+    for name, df in found.items():
+        rows.append(df.toDF("__doc_id", "n").select(
+            "__doc_id", *[(F.col("n") if c == name else F.lit(None).cast("long")).alias(c) for c in names]))
+    together = rows[0]
+    for more in rows[1:]:
+        together = together.unionByName(more)
+    return together.groupBy("__doc_id").agg(*[F.collect_set(c).alias(c) for c in names])
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines and runs of words to drop from each: ``__lines`` and ``__runs``."""
-    lines = recurring_lines(docs).checkpoint()
-    marked = _joined(docs, lines, "lines")
-    kept = _joined(docs.select("doc_id", "text"), lines, "lines").select("doc_id", _kept_lines(F.col("__lines")).alias("text"))
-    return _joined(marked, recurring_runs(docs, kept).checkpoint(), "runs")
 
+def _with_facts(docs: DataFrame, facts: DataFrame, rest: bool) -> DataFrame:
+    """``docs`` joined with what is known of them; with ``rest``, also those of which nothing is.
 
-def _kept_text() -> Column:
-    return cut_runs(_kept_lines(F.col("__lines")), F.col("__runs"))
+    Up to ``FEW_DOCUMENTS`` ids are broadcast, so that only the texts they name are shuffled.
+    """
+    same = F.col("doc_id") == F.col("__doc_id")
+    if facts.count() > FEW_DOCUMENTS:
+        return docs.join(facts, same, "left" if rest else "inner")
+    ids = F.broadcast(facts.select("__doc_id"))
+    named = docs.join(ids, same, "left_semi").join(facts, same)
+    return named.unionByName(docs.join(ids, same, "left_anti"), allowMissingColumns=True) if rest else named
+
+
+def _kept(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__kept``, its text without recurring lines and passages."""
+    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
+    lines = recurring_lines(known).checkpoint()
+    without = _with_facts(known, _gathered(__lines=lines).checkpoint(), rest=True)
+    # Checkpointed, so that the joins can split a passage that very many documents have.
+    places = run_hashes(without, lambda text, forms: seeds(_without_lines(text, forms)), "text", "__lines").checkpoint()
+    near = places.join(shared_hashes(places).select("hash"), "hash").select("doc_id", "hash").checkpoint()
+    also = lines.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    facts = _gathered(__lines=also, __shared=near).checkpoint()
+    runs = run_hashes(_with_facts(known, facts, rest=False), lambda text, forms, shared: runs_around(
+        _without_lines(text, forms), shared), "text", "__lines", "__shared").checkpoint()
+    again = runs.join(shared_hashes(runs), "hash").where(F.col("doc_id") != F.col("keeps")).select("doc_id", "hash")
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, lines: pd.Series, runs: pd.Series) -> pd.Series:
+        out = []
+        for t, forms, r in zip(texts, lines, runs, strict=True):
+            rest = None if t is None else _without_lines(t, forms)
+            out.append(rest if rest is None or r is None or not len(r) else without_runs(rest, r))
+        return pd.Series(out, dtype=object)
+
+    marked = _with_facts(docs, _gathered(__lines=lines, __runs=again).checkpoint(), rest=True)
+    found = F.col("__doc_id").isNotNull()  # only texts that lose something are handed to Python
+    return marked.withColumn("__kept", F.when(found, cut(F.when(found, F.col("text")), "__lines", "__runs")).otherwise(F.col("text")))
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -156,13 +244,12 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     ``n_chars``.  Lines of fewer than ``LEAST_WORDS`` words stay.  Rows with the same
     ``doc_id`` are one document; null texts and rows without a ``doc_id`` stay as they are.
     """
-    return with_text(_marked(docs), _kept_text()).select(docs.columns)
+    return with_text(_kept(docs), F.col("__kept")).select(docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's ``text`` without recurring lines, and its numbers of lines before and after."""
-    docs = _marked(read(spark, base_dir, "documents").select("doc_id", "text")).withColumn(
-        "kept", _kept_text())
+    docs = _kept(read(spark, base_dir, "documents").select("doc_id", "text")).withColumnRenamed("__kept", "kept")
     count = {c: F.when(F.length(c) > 0, F.size(F.split(c, "\n"))).otherwise(0).cast("long") for c in ("text", "kept")}
     return docs.select("doc_id", F.col("kept").alias("text"), count["text"].alias("n_lines"), count["kept"].alias("n_kept"))
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUN = 50
@@ -91,7 +91,7 @@ def without_runs(text: str, runs: np.ndarray) -> str:
     return "".join([*out, text[at:]])
 
 
-def _hashes(docs: DataFrame, find, *columns: str) -> DataFrame:
+def run_hashes(docs: DataFrame, find, *columns: str) -> DataFrame:
     """``doc_id`` and each ``hash`` that ``find`` gives for its ``columns``."""
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,31 +104,7 @@ def _hashes(docs: DataFrame, find, *columns: str) -> DataFrame:
     return docs.select("doc_id", *columns).mapInPandas(each, f"doc_id {kind}, hash long")
 
 
-def _shared(hashes: DataFrame) -> DataFrame:
+def shared_hashes(hashes: DataFrame) -> DataFrame:
     """Each ``hash`` that several documents have, and the first of them, ``keeps``."""
     return hashes.groupBy("hash").agg(F.min("doc_id").alias("keeps"), F.max("doc_id").alias("last")).where(
         F.col("keeps") != F.col("last")).select("hash", "keeps")
-
-
-def recurring_runs(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``, the hashes of its runs of words that an earlier document has.
-
-    ``kept`` has the texts to compare: those of ``docs``, perhaps without some lines.  What
-    only came together when a line between was dropped is not looked for.
-    """
-    # Checkpointed, so that the joins can split a passage that very many documents have.
-    first = _hashes(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()), seeds, "text").checkpoint()
-    near = first.join(_shared(first), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("shared"))
-    runs = _hashes(kept.where(F.col("text").isNotNull()).join(near, "doc_id"), runs_around, "text", "shared").checkpoint()
-    return runs.join(_shared(runs), "hash").where(F.col("doc_id") != F.col("keeps")).groupBy("doc_id").agg(
-        F.collect_set("hash").alias("runs"))
-
-
-def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    return pd.Series([t if r is None or t is None else without_runs(t, r) for t, r in zip(texts, runs, strict=True)], dtype=object)
-
-
-def cut_runs(text: Column, runs: Column) -> Column:
-    """``text`` without ``runs``; only texts that have any are handed to Python."""
-    cut = F.pandas_udf(_cut, "string")
-    return F.when(runs.isNull(), text).otherwise(cut(F.when(runs.isNotNull(), text), runs))

@@ -68,3 +68,23 @@ def test_landed_documents(spark, tmp_path):
     spark.createDataFrame([(1, PASSAGE, 0, ""), (2, PASSAGE, 0, "")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     got = sorted(tuple(r) for r in deduplicated_lines(spark, str(tmp_path)).collect())
     assert got == [(1, PASSAGE, 1, 1), (2, "", 1, 0)]
+
+
+def test_the_result_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(6)
+    same = "this line is nearly the same in every one of these documents but not".split()
+    data = []
+    for i in range(400):  # each differs from the others in up to three words
+        words = list(same)
+        for at in rng.integers(3, len(same), 3):
+            words[at] = f"word{chr(97 + rng.integers(4))}"
+        data.append((i, " ".join(words), 0, "x"))
+    saved, got = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in (1, 8, 64):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            got.append(sorted(tuple(r) for r in without_recurring_lines(spark.createDataFrame(data, SCHEMA).repartition(n)).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert got[0] == got[1] == got[2]
+    assert 100 < sum(t == "" for _, t, *_ in got[0]) < 400
