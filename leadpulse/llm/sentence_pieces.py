@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,8 +28,9 @@ from leadpulse.llm.tables import read, slices, tokenizer_file
 
 SPACE = "▁"
 SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-CACHED_SEGMENTS = 700_000
-LONGEST_INDEXED = 2_000_000  # characters of new segments in one suffix index
+CACHED_SEGMENTS = 200_000  # of those used last, and as many of those before
+ROWS = 256  # texts that are taken apart at a time
+LONGEST_INDEXED = 100_000  # characters of new segments in one suffix index
 
 
 class PieceCodec:
@@ -55,8 +56,9 @@ class PieceCodec:
         self.depth = int(self.lengths.max())
         self.low = np.array([p for p, _ in reached])
         self.high = np.array([p + "\U0010ffff" for p, _ in reached])
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost on ties, until no merge is a piece."""
@@ -73,11 +75,10 @@ class PieceCodec:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging the two pieces' text leaves just these two pieces."""
-        if (known := self.fits.get((left, right))) is None:
-            a, b = self.piece[left], self.piece[right]
-            if len(self.fits) > CACHED_SEGMENTS:
-                self.fits = {}
-            known = self.fits[left, right] = self._merge(a + b) == [a, b]
+        a, b = self.piece[left], self.piece[right]
+        if len(self.fits) > CACHED_SEGMENTS:
+            self.fits.clear()
+        known = self.fits[left << 32 | right] = self._merge(a + b) == [a, b]
         return known
 
     def _suffixes(self, codes: np.ndarray) -> np.ndarray:
@@ -113,13 +114,18 @@ class PieceCodec:
         begins = np.zeros(len(text) + 1, bool)
         begins[np.cumsum([0, *[len(s) + 1 for s in segments]])[:-1]] = True
         begins = begins.tolist()
-        fits, known = self._fits, self.fits
-        for a, b, piece in zip(*(x.tolist() for x in self._edges(text)), strict=True):
-            if came[b] < 0:
+        start, end, piece = self._edges(text)
+        first = np.flatnonzero(np.diff(end, prepend=-1))  # the longest piece for each place where pieces end
+        ends, starts, pieces, known = end[first].tolist(), start.tolist(), piece.tolist(), self.fits
+        for b, i, stop in zip(ends, first.tolist(), [*first[1:].tolist(), len(end)], strict=True):
+            while i < stop:
+                a, right = starts[i], pieces[i]
                 left = last[a]
                 # Nothing merges across a character that is in no piece.
-                if begins[a] or left < 0 or (known[left, piece] if (left, piece) in known else fits(left, piece)):
-                    last[b], came[b] = piece, a
+                if begins[a] or left < 0 or (known[pair] if (pair := left << 32 | right) in known else self._fits(left, right)):
+                    last[b], came[b] = right, a
+                    break
+                i += 1
         at = 0
         for s in segments:
             ids, k = [], at + len(s)
@@ -137,9 +143,12 @@ class PieceCodec:
         """Piece ids of each text."""
         split = [SEGMENT.findall(self.prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > CACHED_SEGMENTS:
-            self.known = {}
-        for new in slices(list(set().union(*split).difference(self.known)), LONGEST_INDEXED):
-            self._learn(new)
+            self.known, self.earlier = {}, self.known
+        new = set().union(*split).difference(self.known)
+        for s in new.intersection(self.earlier):
+            self.known[s] = self.earlier[s]
+        for some in slices(list(new.difference(self.earlier)), LONGEST_INDEXED):
+            self._learn(some)
         for segments in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, segments)), "<i4")
 
@@ -158,11 +167,13 @@ def codec(path: str) -> PieceCodec:
 def encode(text: Column, model_path: str) -> Column:
     """Piece ids of a text column; null and empty texts have no ids."""
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
-        c = codec(model_path)
-        return pd.Series([i for part in slices([t or "" for t in texts], LONGEST_INDEXED) for i in c.encode(part)],
-                         dtype=object)
+    @F.arrow_udf("array<int>")
+    def to_ids(texts: pa.Array) -> pa.Array:
+        c, parts = codec(model_path), [pa.array([], pa.list_(pa.int32()))]
+        for at in range(0, len(texts), ROWS):
+            ids = list(c.encode([t or "" for t in texts.slice(at, ROWS).to_pylist()]))
+            parts.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids)))
+        return pa.concat_arrays(parts)
 
     return to_ids(text)
 
@@ -170,10 +181,13 @@ def encode(text: Column, model_path: str) -> Column:
 def decode(ids: Column, model_path: str) -> Column:
     """The text of a column of piece ids; null gives an empty text."""
 
-    @F.pandas_udf("string")
-    def to_text(rows: pd.Series) -> pd.Series:
-        c = codec(model_path)
-        return pd.Series(["" if r is None else c.decode(np.asarray(r)) for r in rows], dtype=object)
+    @F.arrow_udf("string")
+    def to_text(rows: pa.Array) -> pa.Array:
+        c, parts = codec(model_path), [pa.array([], pa.string())]
+        for at in range(0, len(rows), ROWS):
+            parts.append(pa.array(["" if not r.is_valid else c.decode(r.values.to_numpy(zero_copy_only=False))
+                                   for r in rows.slice(at, ROWS)], pa.string()))
+        return pa.concat_arrays(parts)
 
     return to_text(ids)
 
