@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from leadpulse.plans import approx, engagement, feeds, identity, landing, messages, outreach, people, sync, triage
+from leadpulse.plans import approx, decisions, engagement, feeds, identity, landing, messages, origins, outreach, people, sync, triage
 
 MODULES = (engagement, messages, people, sync, landing, feeds, identity, approx, triage, outreach)
 

@@ -13,6 +13,8 @@ checkpoint folder and return what they wrote).
 * ``approx``      sketch-based dashboard statistics
 * ``triage``      the triage list per run, what followed decisions, suggestions from a Spark ML model
 * ``outreach``    funnel from engagement to CRM, and likeness to people in the CRM
+* ``decisions``   what triage decisions lead to: CRM records, follow-up, tag history, merged hosted rows
+* ``origins``     where leads come from: new connections, contacts in companies, posts, the way into the CRM
 
 Constants named ``*_SQL`` state a job's result for DuckDB over views named
 after the tables; the tests compare each job with its statement.
