@@ -16,7 +16,7 @@ import sys
 
 from leadpulse.plans import approx, decisions, engagement, feeds, identity, landing, messages, origins, outreach, people, sync, triage
 
-MODULES = (engagement, messages, people, sync, landing, feeds, identity, approx, triage, outreach)
+MODULES = (engagement, messages, people, sync, landing, feeds, identity, approx, triage, outreach, decisions, origins)
 
 
 def available_jobs() -> dict:

@@ -51,19 +51,14 @@ def test_second_upsert_changes_nothing(spark, sf_small):
     assert normalized(once.drop("updated_on").collect()) == normalized(twice.drop("updated_on").collect())
 
 
-def test_batch_log_compaction_keeps_every_row_once(spark):
-    import tempfile
-
-    from leadpulse.streaming.store import BatchLog
-    log = BatchLog(spark, tempfile.mkdtemp(prefix="run-log-", dir="/tmp"), compact_every=3)
-    for b in range(8):
-        log.write(spark.createDataFrame([(b, i) for i in range(b + 1)], "batch long, i long"), b)
-    assert sorted(tuple(r) for r in log.read_all().collect()) == sorted((b, i) for b in range(8) for i in range(b + 1))
-    before5 = sorted(tuple(r) for r in log.read_before(5).collect())
-    assert before5 == sorted((b, i) for b in range(5) for i in range(b + 1))
-    # Replaying a compacting batch rewrites the same rows.
-    log.write(spark.createDataFrame([(5, i) for i in range(6)], "batch long, i long"), 5)
-    assert log.read_all().count() == sum(b + 1 for b in range(8))
+def test_newest_rows_replace_earlier_ones_and_a_replayed_batch_counts_once(spark, tmp_path):
+    from leadpulse.streaming.store import newest_rows, write_batch
+    for b, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2), (None, 5)], [("c", None)], [("a", 4)]]):
+        df = spark.createDataFrame(rows, "k string, v long")
+        write_batch(df.withColumn("v", F.lit(9).cast("long")), str(tmp_path), b)  # an attempt that failed
+        write_batch(df, str(tmp_path), b)
+    got = newest_rows(spark.read.parquet(str(tmp_path)), ["k"])
+    assert {tuple(r) for r in got.collect()} == {("a", 4), ("b", 2), ("c", None), (None, 5)}
 
 
 def test_command_line_lists_the_jobs():
