@@ -29,7 +29,9 @@ from leadpulse.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SHARD = 16_384  # fingerprints that live in a shard, about
-SAMPLED = 256  # one fingerprint in so many shapes the tree
+SAMPLED = 256  # one fingerprint in so many shapes the tree,
+MOST_SAMPLED = 100_000  # or fewer, so that about this many do at most
+LEAST_IN_LEAF = 8  # of the sample
 BLOCK = 1024  # fingerprints compared directly
 SEED = 42
 
@@ -156,9 +158,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``prints`` holds distinct values.  The links connect exactly what all close pairs
     would connect, with about one link for each fingerprint and shard.
     """
-    sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(SAMPLED)) == 0).collect()
+    one_in = max(SAMPLED, prints.count() // MOST_SAMPLED)
+    sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0).collect()
     points = np.sort(np.array([r.fingerprint for r in sample], np.int64)).view(np.uint64)
-    tree = _tree(points, SHARD // SAMPLED, max_bits)
+    tree = _tree(points, max(LEAST_IN_LEAF, SHARD // one_in), max_bits)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

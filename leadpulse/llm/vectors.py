@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadpulse.llm.simhash import spanning_forest
-from leadpulse.llm.tables import read
+from leadpulse.llm.tables import read, usable_vector
 from leadpulse.operators.graph import connected_components
 from leadpulse.session import ensure_checkpoint_dir
 
@@ -151,37 +151,33 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     ``least_cosine``), ``component_id`` (least ``vec_id`` that links reach, itself
     included) and ``kept`` (whether that is the row's own).  Rows without a ``vec_id`` or
     ``label`` and vectors that are null, empty, zero or hold null or non-finite numbers
-    link with nothing.  Vectors must share one length for each label.  Repeated rows are
-    rows of their own.
+    link with nothing, and neither do vectors of different lengths.  Repeated rows are rows
+    of their own.
 
     Tables and cell width are set for cosines from 0.93 up: a pair at 0.93 is found with a
     probability of about 0.97, closer ones nearly always.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding", "label")
-    number = F.col("embedding")
-    usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-              & F.forall(number, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-              & F.exists(number, lambda v: v != 0))
-    usable = F.coalesce(usable, F.lit(False))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable_vector(F.col("embedding"))
     classes = (rows.where(usable).groupBy("label", "embedding")
                .agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
+        for rows in batches:
+            for size, b in rows.groupby(rows.embedding.map(len), sort=False):
                 c = cells(_unit(b.embedding))
                 n, tables, ways = c.shape
                 yield pd.DataFrame({
-                    "node": np.repeat(b.node.to_numpy(), tables * ways), "label": np.repeat(b.label.to_numpy(), tables * ways),
+                    "size": size, "node": np.repeat(b.node.to_numpy(), tables * ways), "label": np.repeat(b.label.to_numpy(), tables * ways),
                     "table": np.tile(np.repeat(np.arange(tables), ways), n), "cell": c.ravel(),
                     "home": np.tile(np.arange(ways) == 0, n * tables)})
 
     label = classes.schema["label"].dataType.simpleString()
     entries = classes.select("node", "label", "embedding").mapInPandas(
-        place, f"node long, label {label}, table int, cell long, home boolean").checkpoint()
-    key = ["label", "table", "cell"]
+        place, f"size int, node long, label {label}, table int, cell long, home boolean").checkpoint()
+    key = ["label", "size", "table", "cell"]
     shared = (entries.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max("home").alias("lived_in"))
               .where((F.col("n") > 1) & F.col("lived_in"))
               .select(*key, F.ceil(F.col("n") / BLOCK_ROWS).alias("parts")).checkpoint())
@@ -192,7 +188,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
                       F.xxhash64(*key, F.least("part", "other"), F.greatest("part", "other")).alias("block")))
     found = (blocks.join(classes.select("node", "embedding", "copies"), "node")
              .repartition("block").sortWithinPartitions("block")
-             .mapInPandas(lambda batches: (_compare(b, least_cosine) for b in _whole_blocks(batches)),
+             .mapInPandas(lambda batches: (_compare(b, least_cosine) for whole in _whole_blocks(batches)
+                                           for _, b in whole.groupby(whole.embedding.map(len), sort=False)),
                           "node long, links long, reaches long").checkpoint())
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("node"), found.selectExpr("node as src", "reaches as dst"))

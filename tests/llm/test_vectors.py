@@ -64,3 +64,13 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [(i, 0, i, True) for i in (3, 4, 5, 6, 7, 8, 9, None, 10)]
     assert got == sorted([(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone], key=str)
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(7)
+    data = []
+    for i, size in enumerate((8, 64, 8, 64, 16)):
+        v = np.random.default_rng(size).normal(size=size) + rng.normal(scale=0.01, size=size)
+        data.append((i, v.tolist(), 1, ""))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert got == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4)}
