@@ -4,7 +4,7 @@ All places where a vocabulary piece occurs are found at once: the distinct new
 segments of a batch are joined into one text, its suffixes are sorted, and a binary
 search gives each piece its range of suffixes.  The occurrences, sorted by
 position, are the edges of a graph over character positions.  Relaxing them from
-left to right keeps, for each position, the last piece of the encoding that ends
+left to right, in all segments side by side, keeps, for each position, the last piece of the encoding that ends
 there: of all pieces ending at a position exactly one continues the encoding that
 ends where it begins, namely the one that merging would leave beside it.
 
@@ -15,6 +15,7 @@ that of its segments: line breaks, and runs of marks with what follows.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,9 +29,26 @@ from leadpulse.llm.tables import read, slices, tokenizer_file
 
 SPACE = "▁"
 SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-CACHED_SEGMENTS = 200_000  # of those used last, and as many of those before
+CACHED_SEGMENTS = 400_000  # of those used last, and as many of those before
 ROWS = 256  # texts that are taken apart at a time
 LONGEST_INDEXED = 100_000  # characters of new segments in one suffix index
+KNOWN_PAIRS = 1_000_000
+SIDE_BY_SIDE = 16  # with fewer segments left, places are relaxed one by one
+
+
+class _Fits(dict):
+    """For two pieces, as ``left << 32 | right``: whether merging their text leaves just these two."""
+
+    def __init__(self, codec: PieceCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > KNOWN_PAIRS:
+            self.clear()
+        both = [self.codec.piece[pair >> 32], self.codec.piece[pair & 0xFFFFFFFF]]
+        self[pair] = fits = self.codec._merge("".join(both)) == both
+        return fits
 
 
 class PieceCodec:
@@ -56,7 +74,7 @@ class PieceCodec:
         self.depth = int(self.lengths.max())
         self.low = np.array([p for p, _ in reached])
         self.high = np.array([p + "\U0010ffff" for p, _ in reached])
-        self.fits: dict[int, bool] = {}
+        self.fits = _Fits(self)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -73,14 +91,6 @@ class PieceCodec:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether merging the two pieces' text leaves just these two pieces."""
-        a, b = self.piece[left], self.piece[right]
-        if len(self.fits) > CACHED_SEGMENTS:
-            self.fits.clear()
-        known = self.fits[left << 32 | right] = self._merge(a + b) == [a, b]
-        return known
-
     def _suffixes(self, codes: np.ndarray) -> np.ndarray:
         """Start positions of all suffixes, in the order of their first ``depth`` characters."""
         rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
@@ -107,37 +117,53 @@ class PieceCodec:
         by_end = np.argsort(end * (self.depth + 1) - np.repeat(self.lengths, n))
         return start[by_end], end[by_end], np.repeat(self.sorted_ids, n)[by_end]
 
-    def _learn(self, segments: list[str]) -> None:
-        """Encode new segments; they are joined by a character that no piece holds."""
-        text = "\0".join(segments) + "\0"
-        last, came = [-1] * (len(text) + 1), [-1] * (len(text) + 1)  # -1: no piece ends here
-        begins = np.zeros(len(text) + 1, bool)
-        begins[np.cumsum([0, *[len(s) + 1 for s in segments]])[:-1]] = True
-        begins = begins.tolist()
+    def _relax(self, text: str, begins: np.ndarray) -> tuple[list[int], list[int]]:
+        """For each position the piece of the encoding that ends there, and where it starts; -1 if there is none."""
         start, end, piece = self._edges(text)
+        last, came = np.full(len(text) + 1, -1), np.full(len(text) + 1, -1)
         first = np.flatnonzero(np.diff(end, prepend=-1))  # the longest piece for each place where pieces end
-        ends, starts, pieces, known = end[first].tolist(), start.tolist(), piece.tolist(), self.fits
-        for b, i, stop in zip(ends, first.tolist(), [*first[1:].tolist(), len(end)], strict=True):
-            while i < stop:
-                a, right = starts[i], pieces[i]
-                left = last[a]
-                # Nothing merges across a character that is in no piece.
-                if begins[a] or left < 0 or (known[pair] if (pair := left << 32 | right) in known else self._fits(left, right)):
+        stop = np.append(first[1:], len(end))
+        depth = end[first] - begins[np.searchsorted(begins, end[first], "right") - 1]
+        order = np.argsort(depth, kind="stable")
+        sizes = np.bincount(depth)
+        wide = int(np.argmax(sizes[1:] < SIDE_BY_SIDE)) if (sizes[1:] < SIDE_BY_SIDE).any() else len(sizes) - 1
+        cuts = np.cumsum(sizes[:wide + 1])
+        for some in np.split(order[:cuts[-1]], cuts[:-1]):  # places equally far into their segments
+            at, until = first[some], stop[some]
+            while len(at):
+                left, right = last[start[at]], piece[at]
+                fits = left < 0  # nothing merges across a character that is in no piece
+                pairs = (left << 32 | right)[~fits]
+                fits[~fits] = np.fromiter(map(self.fits.__getitem__, pairs.tolist()), bool, len(pairs))
+                found = at[fits]
+                last[end[found]], came[end[found]] = piece[found], start[found]
+                at, until = at[~fits] + 1, until[~fits]
+                at, until = at[at < until], until[at < until]
+        last, came = last.tolist(), came.tolist()
+        for group in np.sort(order[cuts[-1]:]).tolist():
+            for a, right in zip(start[first[group]:stop[group]].tolist(), piece[first[group]:stop[group]].tolist(), strict=True):
+                if last[a] < 0 or self.fits[last[a] << 32 | right]:
+                    b = int(end[first[group]])
                     last[b], came[b] = right, a
                     break
-                i += 1
-        at = 0
-        for s in segments:
-            ids, k = [], at + len(s)
+        return last, came
+
+    def _learn(self, segments: list[str]) -> None:
+        """Encode new segments; they are joined by a character that no piece holds."""
+        text = "\0".join(segments) + "\0"
+        begins = np.cumsum([0, *[len(s) + 1 for s in segments]])
+        last, came = self._relax(text, begins)
+        for s, at in zip(segments, begins.tolist(), strict=False):
+            ids, k = array("i"), at + len(s)
             while k > at:
                 if came[k] < 0:
                     k -= 1
-                    ids += [self.byte_id[b] for b in reversed(text[k].encode("utf-8", "replace"))]
+                    ids.extend(self.byte_id[b] for b in reversed(text[k].encode("utf-8", "replace")))
                 else:
                     ids.append(last[k])
                     k = came[k]
-            self.known[s] = np.array(ids[::-1], dtype="<i4").tobytes()
-            at += len(s) + 1
+            ids.reverse()
+            self.known[s] = ids.tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Piece ids of each text."""
