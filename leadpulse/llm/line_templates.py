@@ -19,7 +19,6 @@ Passages that recur inside otherwise different lines are then cut out of them, s
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadpulse.llm.passages import run_hashes, runs_around, seeds, shared_hashes, without_runs
-from leadpulse.llm.tables import read, with_text
+from leadpulse.llm.passages import hashed_words, run_hashes, runs_around, seeds, shared_hashes, without_runs
+from leadpulse.llm.tables import read, slices, with_text
 from leadpulse.session import ensure_checkpoint_dir
 
 LEAST_WORDS = 5  # lines with fewer words, not counting variable ones, recur by chance and always stay
@@ -40,7 +39,8 @@ DIGIT = re.compile("[0-9]")
 MASK = "<*>"
 MASKED = -1 << 15  # stands for a masked word in a line
 FIELD = -1 << 16  # stands for a variable field in a template
-KNOWN_WORDS = 500_000
+BETWEEN_WORDS = np.array([chr(c) in " \n" for c in range(34)])
+CODED_AT_ONCE = 1_000_000  # characters
 FEW_DOCUMENTS = 2_000_000  # ids that may be broadcast, some 100 MB; beyond that all texts are shuffled
 
 
@@ -59,15 +59,14 @@ def form(line: str) -> int:
     return _hash(_masked(line))
 
 
-class _Words(dict):
-    """16-bit hashes of words."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-            self[MASK] = MASKED
-        self[word] = code = _hash(word) % 65_535 - 32_767  # never MASKED
-        return code
+def _coded(lines: list[str]) -> Iterator[np.ndarray]:
+    """The 16-bit hashes of each line's words."""
+    mask = hashed_words(MASK)[0][0]
+    for some in slices(lines, CODED_AT_ONCE):
+        hashes, start, _ = hashed_words("\n".join(some), BETWEEN_WORDS)
+        codes = np.where(hashes == mask, MASKED, (hashes % np.uint64(65_535)).astype(np.int64) - 32_767)  # else never MASKED
+        ends = np.cumsum([len(line) + 1 for line in some])
+        yield from np.split(codes.astype(np.int16), np.searchsorted(start, ends[:-1]))
 
 
 def _forms(docs: DataFrame) -> DataFrame:
@@ -78,7 +77,6 @@ def _forms(docs: DataFrame) -> DataFrame:
     """
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = _Words({MASK: MASKED})
         for b in batches:
             found: dict[str, list] = {}
             for doc, text in zip(b.doc_id.tolist(), b.text, strict=True):
@@ -91,10 +89,8 @@ def _forms(docs: DataFrame) -> DataFrame:
                     elif doc > known[1]:
                         known[1] = doc
             out = []
-            for line, (first, last) in found.items():
-                words = [w for w in line.split(" ") if w]
-                if len(words) - words.count(MASK) >= LEAST_WORDS:
-                    words = array("h", map(codes.__getitem__, words))
+            for (line, (first, last)), words in zip(found.items(), _coded(list(found)), strict=True):
+                if np.count_nonzero(words != MASKED) >= LEAST_WORDS:
                     leading = words[:max(LEADING_WORDS, len(words) // LEADING_SHARE)]
                     out.append((_hash(leading.tobytes() + len(words).to_bytes(8)), _hash(line), words.tobytes(), first, last))
             yield pd.DataFrame(out, columns=["leaf", "form", "words", "first", "last"])

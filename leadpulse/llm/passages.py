@@ -9,7 +9,6 @@ all runs of ``RUN`` words compared, so that a passage is found from its first to
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +20,31 @@ RUN = 50
 SEED = 16  # words of the short sequences
 NEAR, VARIED = 8, 10  # a run has this many words that differ from the ``NEAR`` words before them
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+BLANK = np.array([chr(c).isspace() for c in range(0x3002)])  # by code point; the last entry stands for all higher ones
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    return pd.util.hash_array(np.array(text.split(), dtype=object), categorize=False)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+def hashed_words(text: str, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word, for all words at once; ``blank`` tells what stands between words."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(blank[np.minimum(codes, len(blank) - 1)], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes + np.uint64(1)) * _powers(BASE, len(codes)), out=sums[1:])
+    mixed = (sums[end] - sums[start]) * _powers(pow(BASE, -1, 1 << 64), len(codes))[start]
+    for shift in (32, 29):  # the low bits depend on few bits of the characters
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(BASE)
+    return mixed ^ (mixed >> np.uint64(32)), start, end
 
 
 def _rolling(words: np.ndarray, n: int) -> np.ndarray:
     """A hash of the ``n`` words from each place on."""
     if len(words) < n:
         return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(words), BASE, np.uint64))
-    inverse = np.cumprod(np.full(len(words), pow(BASE, -1, 1 << 64), np.uint64))
+    powers, inverse = _powers(BASE, len(words)), _powers(pow(BASE, -1, 1 << 64), len(words))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
     mixed = (sums[n:] - sums[:-n]) * inverse[:len(words) - n + 1]
     return mixed ^ (mixed >> np.uint64(32))
@@ -40,7 +52,7 @@ def _rolling(words: np.ndarray, n: int) -> np.ndarray:
 
 def seeds(text: str) -> np.ndarray:
     """The least hash of ``SEED`` words in each run of ``RUN`` words."""
-    least, width, wanted = _rolling(_word_hashes(text), SEED), 1, RUN - SEED + 1
+    least, width, wanted = _rolling(hashed_words(text)[0], SEED), 1, RUN - SEED + 1
     if len(least) < wanted:
         return np.zeros(0, np.int64)
     while width < wanted:
@@ -60,7 +72,7 @@ def _varied(words: np.ndarray) -> np.ndarray:
 
 def runs_around(text: str, shared: np.ndarray) -> np.ndarray:
     """Hashes of the varied runs of ``RUN`` words that hold one of the ``shared`` seeds."""
-    words = _word_hashes(text)
+    words = hashed_words(text)[0]
     if len(words) < RUN:
         return np.zeros(0, np.int64)
     count = np.concatenate([[0], np.cumsum(np.isin(_rolling(words, SEED).view(np.int64), shared))])
@@ -70,8 +82,9 @@ def runs_around(text: str, shared: np.ndarray) -> np.ndarray:
 
 def without_runs(text: str, runs: np.ndarray) -> str:
     """``text`` without the words of ``runs``; a line break beside them stays."""
-    found = np.flatnonzero(np.isin(_rolling(_word_hashes(text), RUN).view(np.int64), runs))
-    places = [m.span() for m in re.finditer(r"\S+", text)]
+    words, start, end = hashed_words(text)
+    found = np.flatnonzero(np.isin(_rolling(words, RUN).view(np.int64), runs))
+    places = list(zip(start.tolist(), end.tolist(), strict=True))
     spans: list[list[int]] = []
     for i in found.tolist():
         if spans and i <= spans[-1][1]:
