@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from leadpulse.sources import Tables
 
 KEY = eng.KEY
 MAX_DISTANCE = 2
+SAME_PARTS = 3  # of a name, that must stand in another one before the two are compared
 BUCKETS = 64
 NEVER = -(1 << 63)
 
@@ -208,26 +210,39 @@ def _clean_name(name: str) -> F.Column:
     return F.btrim(F.regexp_replace(F.lower(name), f"[{WHITESPACE}]+", " "))
 
 
-def similar_names(a: DataFrame, b: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs (``a``, ``b``, ``distance``) of distinct names at most ``max_distance`` edits apart.
+def names_to_compare(a: DataFrame, b: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs (``a``, ``b``) of names that may be at most ``max_distance`` edits apart; a pair may come more than once.
 
-    A name cut into one part more than there may be edits has a part that no edit touches
-    (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).  It stands in the other name too, moved by
-    at most ``max_distance`` places, so only names that share such a part are compared.
+    Of a name cut into ``SAME_PARTS`` parts more than there may be edits, at least so many are touched by no
+    edit (after Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).  They stand in the other name too, moved by
+    what the edits before them add or take away, so only names that share that many parts are paired.  One
+    part alone would pair all names with the same particle.  Names of ``a`` are tried with every
+    such move and those of ``b`` are cut once, so ``a`` should be the smaller side.
     """
-    parts = max_distance + 1
-    moves = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
-    begin, end = (F.floor(F.col("length") * (F.col("part") + k) / F.lit(parts)).cast("int") for k in (0, 1))
-
-    def pieces(names: DataFrame, name: str, place: F.Column) -> DataFrame:
-        return names.where(place >= 0).select(name, "length", "part", F.substring(F.col(name), place + 1, end - begin).alias("piece"))
-
-    each_part = F.explode(F.sequence(F.lit(0), F.lit(max_distance))).alias("part")
-    cut = pieces(a.select("a", F.length("a").alias("length"), each_part), "a", begin)
-    lengths = b.select("b", moves.alias("more")).select("b", (F.length("b") + F.col("more")).alias("length"), each_part)
-    near = pieces(lengths.select("*", moves.alias("moved")), "b", begin + F.col("moved"))
-    pairs = cut.join(near, ["length", "part", "piece"]).select("a", "b").distinct()
-    return pairs.withColumn("distance", F.levenshtein("a", "b")).where(F.col("distance") <= max_distance)
+    spark, parts = a.sparkSession, max_distance + SAME_PARTS
+    kept = list(combinations(range(parts), SAME_PARTS))
+    moves = [(m, more) for *m, more in product(range(-max_distance, max_distance + 1), repeat=SAME_PARTS + 1)
+             if sum(abs(y - x) for x, y in pairwise((0, *m, more))) <= max_distance]
+    places = spark.createDataFrame([(k, m, more) for k in kept for m, more in moves], "kept array<int>, moved array<int>, more int")
+    cuts = spark.createDataFrame([(k, [0] * SAME_PARTS, 0) for k in kept], places.schema)
+
+    def pieces(names: DataFrame, name: str, where: DataFrame) -> DataFrame:
+        def piece(part: F.Column, i: F.Column) -> F.Column:
+            begin, end = (F.floor(F.col("length") * p / F.lit(parts)).cast("int") for p in (part, part + 1))
+            return F.substring(F.col(name), begin + F.get("moved", i) + 1, end - begin)
+
+        # Few names give many pieces, so they are spread over all tasks first.
+        spread = names.select(name).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        each = spread.crossJoin(F.broadcast(where)).withColumn("length", F.length(name) - F.col("more")).where("length >= 0")
+        return each.select(name, F.xxhash64("length", "kept", F.array_join(F.transform("kept", piece), "")).alias("pieces"))
+
+    return pieces(a, "a", places).join(pieces(b, "b", cuts), "pieces").select("a", "b")
+
+
+def similar_names(a: DataFrame, b: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs (``a``, ``b``, ``distance``) of distinct names at most ``max_distance`` edits apart."""
+    pairs = names_to_compare(a, b, max_distance).withColumn("distance", F.levenshtein("a", "b", max_distance))
+    return pairs.where(F.col("distance") >= 0).distinct()
 
 
 def crm_typo_matches(spark: SparkSession, base_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:

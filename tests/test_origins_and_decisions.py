@@ -41,6 +41,14 @@ def test_similar_names_of_any_length(spark):
     assert got == sorted((x, y, edits(x, y)) for x in names for y in names if edits(x, y) <= 2)
 
 
+def test_names_with_a_common_particle_are_not_all_compared(spark):
+    rng = np.random.default_rng(5)
+    letters = rng.choice(list("abcdefghijklmnop"), (300, 2, 6))
+    names = [f"{''.join(x)} van der {''.join(y)}" for x, y in letters]  # made up for this test
+    a, b = (spark.createDataFrame([(n,) for n in names], f"{c} string") for c in "ab")
+    assert len(names) <= origins.names_to_compare(a, b).distinct().count() < len(names) ** 2 / 20
+
+
 def test_unbeaten_rows():
     rng = np.random.default_rng(8)
     rows = pd.DataFrame(rng.integers(0, 6, size=(80, 3)), columns=["x", "y", "z"])
