@@ -89,7 +89,8 @@ def merge(target: DataFrame, source: DataFrame, key: str = KEY, protected: Seque
     join entirely instead of piling into one task.  Every other row joins the
     source on the key; only the greatest-id row of a key takes the source
     values.  Columns the source lacks, protected columns and ``id`` keep their
-    stored values; ``updated_on`` (when present) records the change time.
+    stored values; ``updated_on`` (when present) records the change time ``now``,
+    which may be a column of the source.
     """
     require_key(source, key)
     now = now if now is not None else F.current_timestamp()
@@ -103,32 +104,23 @@ def merge(target: DataFrame, source: DataFrame, key: str = KEY, protected: Seque
     # sync and not yet given an id by the service (null id) is newer still.
     newest = keyed.groupBy(key).agg(
         F.max(F.struct(F.col("id").isNull().alias("pending"), F.col("id").alias("id")))["id"].alias("__newest"))
-    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in writable], F.lit(True).alias("__hit"))
+    src = source.select(*[F.col(c).alias(f"__s_{c}") for c in writable], now.cast("timestamp").alias("__now"),
+                        F.lit(True).alias("__hit"))
+    # Joined on the key alone, so that rows already gathered by key are not shuffled again.
     t = keyed.join(newest, key)
-    joined = t.join(src, (t[key] == src[f"__s_{key}"]) & t["id"].eqNullSafe(t["__newest"]), "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False))
+    joined = t.join(src, t[key] == src[f"__s_{key}"], "full")
+    created = t[key].isNull()
+    hit = F.coalesce(F.col("__hit"), F.lit(False)) & (created | t["id"].eqNullSafe(t["__newest"]))
 
     out_cols = []
     for c in target.columns:
         if c in writable:
             out_cols.append(F.when(hit, F.col(f"__s_{c}")).otherwise(t[c]).alias(c))
         elif c == "updated_on":
-            out_cols.append(F.when(hit, now.cast("timestamp")).otherwise(t[c]).alias(c))
+            out_cols.append(F.when(hit, F.col("__now")).otherwise(t[c]).alias(c))
         else:
             out_cols.append(t[c].alias(c))
-    updated = joined.select(*out_cols)
-
-    creates = source.join(newest, key, "left_anti")
-    create_cols = []
-    for f in target.schema.fields:
-        if f.name in writable:
-            create_cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        elif f.name == "updated_on":
-            create_cols.append(now.cast(f.dataType).alias(f.name))
-        else:
-            create_cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    created = creates.select(*create_cols)
-    return updated.unionByName(unkeyed).unionByName(created)
+    return joined.select(*out_cols).unionByName(unkeyed)
 
 
 def assign_batches(planned: DataFrame, key: str = KEY, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -137,7 +129,7 @@ def assign_batches(planned: DataFrame, key: str = KEY, batch_size: int = BATCH_S
     Rows are numbered by key within their op over range partitions, so no task sees
     all of them and only an op's last batch can be short.
     """
-    rows = positions_within_groups(planned, ["op"], [F.col(key)], "__position", "bigint")
+    rows = positions_within_groups(planned, ["op"], [F.col(key)], "__position", "bigint", few_groups=True)
     return rows.withColumn("batch", F.floor((F.col("__position") - 1) / F.lit(batch_size)).cast("int")).drop("__position")
 
 
