@@ -14,13 +14,13 @@ that of its segments: line breaks, and runs of marks with what follows.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,27 +28,12 @@ from sentencepiece import SentencePieceProcessor
 from leadpulse.llm.tables import read, slices, tokenizer_file
 
 SPACE = "▁"
-SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+NONE = float("-inf")
 CACHED_SEGMENTS = 400_000  # of those used last, and as many of those before
-ROWS = 256  # texts that are taken apart at a time
+PART = 2_000_000  # bytes of text, or piece ids, that are worked on at a time
 LONGEST_INDEXED = 100_000  # characters of new segments in one suffix index
-KNOWN_PAIRS = 1_000_000
-SIDE_BY_SIDE = 16  # with fewer segments left, places are relaxed one by one
-
-
-class _Fits(dict):
-    """For two pieces, as ``left << 32 | right``: whether merging their text leaves just these two."""
-
-    def __init__(self, codec: PieceCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, pair: int) -> bool:
-        if len(self) > KNOWN_PAIRS:
-            self.clear()
-        both = [self.codec.piece[pair >> 32], self.codec.piece[pair & 0xFFFFFFFF]]
-        self[pair] = fits = self.codec._merge("".join(both)) == both
-        return fits
+KNOWN_PAIRS = 1 << 20  # neighbouring pieces of which it is kept whether they stay apart
+SIDE_BY_SIDE = 16  # with fewer segments left, places are taken one by one
 
 
 class PieceCodec:
@@ -65,39 +50,79 @@ class PieceCodec:
             raise ValueError("pieces that continue past a space or line break are not supported")
         self.score = {self.piece[i]: model.get_score(i) for i in normal}
         self.prefix = SPACE if model.encode("a", out_type=str)[0].startswith(SPACE) else ""
-        self.bytes = {i: p.replace(SPACE, " ").encode() for i, p in self.piece.items()}
-        self.bytes |= {i: bytes([b]) for b, i in self.byte_id.items()} | {i: b"" for i in special}
+        content = {i: p.replace(SPACE, " ").encode() for i, p in self.piece.items()}
+        content |= {i: bytes([b]) for b, i in self.byte_id.items()} | {i: b"" for i in special}
+        self.bytes = pa.array([content[i] for i in ids], pa.binary())
         # A piece that merging never produces cannot occur in an encoding.
-        reached = sorted((p, i) for i, p in self.piece.items() if self._merge(p) == [p])
+        self.merges = {i: steps for i, p in self.piece.items() if len((steps := self._merges(p))[-1][1]) == len(p)}
+        reached = sorted((self.piece[i], i) for i in self.merges)
         self.sorted_ids = np.array([i for _, i in reached])
         self.lengths = np.array([len(p) for p, _ in reached])
         self.depth = int(self.lengths.max())
         self.low = np.array([p for p, _ in reached])
         self.high = np.array([p + "\U0010ffff" for p, _ in reached])
-        self.fits = _Fits(self)
+        self.fits = lru_cache(KNOWN_PAIRS // 4)(self._fits)
+        self.pairs = np.full(KNOWN_PAIRS, -1)  # each as left << 32 | right << 1 | whether it fits, in a place that depends on it
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge neighbours, best score first and leftmost on ties, until no merge is a piece."""
-        parts, score = list(text), self.score
+    def _merges(self, text: str) -> list[tuple[float, str, str]]:
+        """Merge neighbours, best score first and leftmost on ties, until no merge is a piece.
+
+        Gives the score of each next merge (none: minus infinity) with the first and the last part before it.
+        """
+        parts, score, steps = list(text), self.score, []
         while True:
-            best, at = None, 0
+            best, at = NONE, 0
             for k in range(len(parts) - 1):
-                s = score.get(parts[k] + parts[k + 1])
-                if s is not None and (best is None or s > best):
+                s = score.get(parts[k] + parts[k + 1], NONE)
+                if s > best:
                     best, at = s, k
-            if best is None:
-                return parts
+            steps.append((best, parts[0], parts[-1]))
+            if best == NONE:
+                return steps
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces leaves just these two: no merge across their border comes first."""
+        a, b, i, j = self.merges[left], self.merges[right], 0, 0
+        while True:
+            (next_a, _, tail), (next_b, head, _) = a[i], b[j]
+            across = self.score.get(tail + head, NONE)
+            if across > next_a and across >= next_b:
+                return False
+            if next_a == next_b == NONE:
+                return True
+            if next_a >= next_b:
+                i += 1
+            else:
+                j += 1
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``fits`` for arrays of pieces."""
+        pairs = left << 32 | right << 1
+        slot = (left * 40_503 + right) % KNOWN_PAIRS
+        kept = self.pairs[slot]
+        new = np.flatnonzero(kept & ~1 != pairs)
+        if len(new):
+            kept[new] = pairs[new] | np.fromiter(map(self.fits, left[new].tolist(), right[new].tolist()), bool, len(new))
+            self.pairs[slot[new]] = kept[new]
+        return (kept & 1).astype(bool)
+
     def _suffixes(self, codes: np.ndarray) -> np.ndarray:
         """Start positions of all suffixes, in the order of their first ``depth`` characters."""
-        rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
+        alphabet, rank = np.unique(codes, return_inverse=True)
+        bits = len(alphabet).bit_length()
+        rank, width = rank.astype(np.int64) + 1, 1
+        while 2 * width * bits < 63:  # as many characters as one number holds
+            rank[:-width] = rank[:-width] << width * bits | rank[width:]
+            rank[-width:] <<= width * bits
+            width *= 2
         while width < self.depth:
+            rank = np.unique(rank, return_inverse=True)[1]
             after = np.zeros_like(rank)
             after[:-width] = rank[width:] + 1
-            rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1]
+            rank = rank * (len(rank) + 2) + after
             width *= 2
         return np.argsort(rank)
 
@@ -114,10 +139,10 @@ class PieceCodec:
         start = order[place]
         end = start + np.repeat(self.lengths, n)
         # Of pieces that end together the longest comes first: most often it is the one that stays.
-        by_end = np.argsort(end * (self.depth + 1) - np.repeat(self.lengths, n))
+        by_end = np.sort((end * (self.depth + 1) - np.repeat(self.lengths, n)) << 32 | np.arange(len(end))) & 0xFFFFFFFF
         return start[by_end], end[by_end], np.repeat(self.sorted_ids, n)[by_end]
 
-    def _relax(self, text: str, begins: np.ndarray) -> tuple[list[int], list[int]]:
+    def _relax(self, text: str, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each position the piece of the encoding that ends there, and where it starts; -1 if there is none."""
         start, end, piece = self._edges(text)
         last, came = np.full(len(text) + 1, -1), np.full(len(text) + 1, -1)
@@ -133,55 +158,101 @@ class PieceCodec:
             while len(at):
                 left, right = last[start[at]], piece[at]
                 fits = left < 0  # nothing merges across a character that is in no piece
-                pairs = (left << 32 | right)[~fits]
-                fits[~fits] = np.fromiter(map(self.fits.__getitem__, pairs.tolist()), bool, len(pairs))
+                fits[~fits] = self._fit(left[~fits], right[~fits])
                 found = at[fits]
                 last[end[found]], came[end[found]] = piece[found], start[found]
                 at, until = at[~fits] + 1, until[~fits]
                 at, until = at[at < until], until[at < until]
-        last, came = last.tolist(), came.tolist()
+        ends_with, begun = memoryview(last), memoryview(came)
         for group in np.sort(order[cuts[-1]:]).tolist():
             for a, right in zip(start[first[group]:stop[group]].tolist(), piece[first[group]:stop[group]].tolist(), strict=True):
-                if last[a] < 0 or self.fits[last[a] << 32 | right]:
+                if ends_with[a] < 0 or self.fits(ends_with[a], right):
                     b = int(end[first[group]])
-                    last[b], came[b] = right, a
+                    ends_with[b], begun[b] = right, a
                     break
         return last, came
 
     def _learn(self, segments: list[str]) -> None:
         """Encode new segments; they are joined by a character that no piece holds."""
-        text = "\0".join(segments) + "\0"
-        begins = np.cumsum([0, *[len(s) + 1 for s in segments]])
+        text = ("\0".join(segments) + "\0").replace(" ", SPACE)
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        begins = np.cumsum(np.append(0, sizes + 1))
         last, came = self._relax(text, begins)
-        for s, at in zip(segments, begins.tolist(), strict=False):
-            ids, k = array("i"), at + len(s)
-            while k > at:
-                if came[k] < 0:
-                    k -= 1
-                    ids.extend(self.byte_id[b] for b in reversed(text[k].encode("utf-8", "replace")))
-                else:
-                    ids.append(last[k])
-                    k = came[k]
-            ids.reverse()
-            self.known[s] = ids.tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Piece ids of each text."""
-        split = [SEGMENT.findall(self.prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+        before = np.where(came < 0, np.arange(-1, len(text)), came)  # where the piece or lone character begins
+        used = np.zeros(len(text) + 1, bool)  # whether a piece or lone character of the encoding ends there
+        at, begin = begins[:-1] + sizes, begins[:-1]
+        while len(at) >= SIDE_BY_SIDE:  # back from the ends of all segments
+            used[at] = True
+            at = before[at]
+            at, begin = at[at > begin], begin[at > begin]
+        steps = memoryview(before)
+        for k, b in zip(at.tolist(), begin.tolist(), strict=True):
+            while k > b:
+                used[k] = True
+                k = steps[k]
+        place = np.flatnonzero(used)
+        lone = came[place] < 0
+        # Characters in no piece are spelled in bytes.
+        spelled = [text[k - 1].encode() for k in place[lone].tolist()]
+        n = np.ones(len(place), np.int64)
+        n[lone] = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        ids = np.repeat(last[place], n).astype("<i4")
+        ids[np.repeat(lone, n)] = [self.byte_id[b] for b in b"".join(spelled)]
+        cuts = 4 * np.append(0, np.cumsum(n))[np.searchsorted(place, begins, "right")]
+        data, cuts = ids.tobytes(), cuts.tolist()
+        self.known.update(zip(segments, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
+    def _ids(self, segments: list[str]) -> list[bytes]:
+        """The piece ids of distinct segments, as 32-bit numbers."""
         if len(self.known) > CACHED_SEGMENTS:
             self.known, self.earlier = {}, self.known
-        new = set().union(*split).difference(self.known)
-        for s in new.intersection(self.earlier):
-            self.known[s] = self.earlier[s]
-        for some in slices(list(new.difference(self.earlier)), LONGEST_INDEXED):
+        new = [s for s in segments if s not in self.known]
+        self.known.update((s, self.earlier[s]) for s in new if s in self.earlier)
+        for some in slices([s for s in new if s not in self.earlier], LONGEST_INDEXED):
             self._learn(some)
-        for segments in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, segments)), "<i4")
+        return list(map(self.known.__getitem__, segments))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Piece ids of each text; null and empty texts have none."""
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.string()), ""), SPACE, " ")
+        if self.prefix:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        joined = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:bounds[-1]]
+        space, line = joined == ord(" "), joined == ord("\n")
+        begins = line.copy()
+        begins[1:] |= line[:-1] | space[1:] & ~space[:-1]
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        begins = np.append(np.flatnonzero(begins), len(joined)).astype(np.int32)
+        segments = pa.StringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), pa.py_buffer(joined)).dictionary_encode()
+        ids = self._ids(segments.dictionary.to_pylist())
+        cuts = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(ids), "<i4")).take(segments.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.searchsorted(begins, bounds))), ids.values)
+
+    def decode_all(self, rows: pa.Array) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD, and null an empty text."""
+        bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()))
+        content = self.bytes.take(pa.array(rows.flatten().to_numpy()))  # refuses null ids
+        cuts = np.frombuffer(content.buffers()[1], np.int32)[bounds]
+        data = np.frombuffer(content.buffers()[2] or b"", np.uint8)
+        if self.prefix:
+            first = cuts[:-1][np.diff(cuts) > 0]
+            first = first[data[first] == ord(" ")]
+            data, cuts = np.delete(data, first), (cuts - np.searchsorted(first, cuts)).astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Piece ids of each text."""
+        return (ids.values.to_numpy() for ids in self.encode_all(pa.array(texts, pa.string())))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become U+FFFD."""
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @cache
@@ -190,16 +261,19 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
+def _parts(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """``rows`` in runs of about ``PART`` bytes or ids, so that work arrays stay small."""
+    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64)
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(total // PART)) + 1).tolist(), len(rows)]):
+        yield rows.slice(a, b - a)
+
+
 def encode(text: Column, model_path: str) -> Column:
     """Piece ids of a text column; null and empty texts have no ids."""
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        c, parts = codec(model_path), [pa.array([], pa.list_(pa.int32()))]
-        for at in range(0, len(texts), ROWS):
-            ids = list(c.encode([t or "" for t in texts.slice(at, ROWS).to_pylist()]))
-            parts.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids)))
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(map(codec(model_path).encode_all, _parts(texts, pc.binary_length(texts))))
 
     return to_ids(text)
 
@@ -209,15 +283,28 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def to_text(rows: pa.Array) -> pa.Array:
-        c, parts = codec(model_path), [pa.array([], pa.string())]
-        for at in range(0, len(rows), ROWS):
-            parts.append(pa.array(["" if not r.is_valid else c.decode(r.values.to_numpy(zero_copy_only=False))
-                                   for r in rows.slice(at, ROWS)], pa.string()))
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(map(codec(model_path).decode_all, _parts(rows, pc.list_value_length(rows))))
 
     return to_text(ids)
 
 
+def round_trip(text: Column, model_path: str) -> Column:
+    """Struct of ``piece_ids``, as from ``encode``, and ``decoded``, the text that ``decode`` makes of them.
+
+    Spark would encode every text twice for a query that returns both ``encode(text)`` and ``decode(encode(text))``.
+    """
+
+    @F.arrow_udf("piece_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        c = codec(model_path)
+        for texts in batches:
+            for part in _parts(texts, pc.binary_length(texts)):
+                ids = c.encode_all(part)
+                yield pa.StructArray.from_arrays([ids, c.decode_all(ids)], ["piece_ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as piece ids, with whether decoding them gives the text back.
 
@@ -225,6 +312,6 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     """
     path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     docs = read(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("piece_ids", encode(F.col("text"), path))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                        (decode(F.col("piece_ids"), path) == F.col("text")).alias("restored"))
+    coded = docs.withColumn("coded", round_trip(F.col("text"), path))
+    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").cast("long").alias("n_pieces"),
+                        (F.col("coded.decoded") == F.col("text")).alias("restored"))

@@ -6,10 +6,13 @@ import base64
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from leadpulse.llm.sentence_pieces import PieceCodec, decode, encode
+from leadpulse.llm import sentence_pieces
+from leadpulse.llm.sentence_pieces import PieceCodec, decode, encode, encoded_documents
 from leadpulse.llm.tables import tokenizer_file
 from leadpulse.llm.token_counts import longest_match, token_counts
 
@@ -63,3 +66,26 @@ def test_decoding_broken_bytes_and_encoding_across_batches():
     assert c.decode(np.array([c.byte_id[0xE9]])) == "�"
     texts = random_texts(3, 50)
     assert [x.tolist() for x in c.encode(texts)] == [x.tolist() for t in texts for x in c.encode([t])]
+
+
+def test_documents_are_encoded_once_and_compared_with_their_decoding(spark, tmp_path):
+    library = SentencePieceProcessor(model_file=MODEL)
+    texts = [None, "", "a ▁ mark", *random_texts(4, 100)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    coded = encoded_documents(spark, str(tmp_path))
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+    rows = coded.collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc_id] or ""
+        assert (r.piece_ids, r.n_pieces) == (library.encode(text), len(r.piece_ids))
+        assert r.restored == ("▁" not in text)
+
+
+def test_texts_taken_in_parts_stay_whole_and_in_order(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "PART", 40)
+    texts = pa.array([None, "", *random_texts(5, 60), "x" * 200, None])
+    parts = list(sentence_pieces._parts(texts, pc.binary_length(texts)))
+    assert len(parts) > 10 and pa.concat_arrays(parts).equals(texts)
+    assert [len(p) for p in sentence_pieces._parts(texts.slice(0, 0), pc.binary_length(texts.slice(0, 0)))] == [0]
